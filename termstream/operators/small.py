@@ -1,0 +1,30 @@
+"""Joins against small tables whose size is checked before they are broadcast.
+
+A side is broadcast only after counting it (``limit(bound + 1).count()`` stops early), so a
+lookup table that grows past the bound falls back to a shuffled join instead of exhausting
+executor memory.  Adaptive execution then handles skew on the shuffled path.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a lookup table may have and still be broadcast to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def within_rows(df: DataFrame, bound: int) -> bool:
+    """True when ``df`` has at most ``bound`` rows."""
+    return df.limit(bound + 1).count() <= bound
+
+
+def sized(df: DataFrame, bound: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it is proven small, else unchanged."""
+    return F.broadcast(df) if within_rows(df, bound) else df
+
+
+def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
+                bound: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join a large frame to a lookup table, broadcasting the table only when it is small."""
+    return big.join(sized(small, bound), on=on, how=how)

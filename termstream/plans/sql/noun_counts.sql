@@ -1,0 +1,37 @@
+-- Noun counts on the comment topic: parsed words, stop words dropped, lexicon or suffix-rule noun test.
+WITH rec AS (
+    SELECT DISTINCT ON (topic, topic_partition, topic_offset) value
+    FROM topic_messages
+),
+txt AS (
+    SELECT try(decode(value)) AS t FROM rec WHERE value IS NOT NULL
+),
+env AS (
+    SELECT json_extract_string(t, '$.comment') AS body
+    FROM txt
+    WHERE t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT'
+      AND json_type(t, '$.comment') = 'VARCHAR'
+),
+tok AS (
+    SELECT unnest(regexp_extract_all(replace(lower(body), '’', ''''),
+                                     '[\p{L}\p{N}]+(?:''[\p{L}\p{N}]+)*')) AS word
+    FROM env
+),
+counts AS (
+    SELECT word, count(*)::BIGINT AS count
+    FROM tok
+    WHERE word NOT IN (SELECT word FROM stop_words)
+    GROUP BY word
+),
+lex AS (
+    SELECT word, coalesce(bool_or(pos_tags = ['NOUN'] OR pos_tags = ['PROPN']), false) AS noun
+    FROM pos_lexicon GROUP BY word
+)
+SELECT c.word, c.count
+FROM counts c LEFT JOIN lex l ON l.word = c.word
+WHERE CASE WHEN l.word IS NOT NULL THEN l.noun
+           ELSE NOT (regexp_full_match(c.word, '[0-9]+')
+                     OR suffix(c.word, 'ly') OR suffix(c.word, 'ing') OR suffix(c.word, 'ed')
+                     OR suffix(c.word, 'ous') OR suffix(c.word, 'ful') OR suffix(c.word, 'ive')
+                     OR suffix(c.word, 'ble'))
+      END

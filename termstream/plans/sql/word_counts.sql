@@ -1,0 +1,23 @@
+-- Occurrences of each parsed-profile word on the comment topic (stop words dropped, no tagging).
+WITH rec AS (
+    SELECT DISTINCT ON (topic, topic_partition, topic_offset) value
+    FROM topic_messages
+),
+txt AS (
+    SELECT try(decode(value)) AS t FROM rec WHERE value IS NOT NULL
+),
+env AS (
+    SELECT json_extract_string(t, '$.comment') AS body
+    FROM txt
+    WHERE t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT'
+      AND json_type(t, '$.comment') = 'VARCHAR'
+),
+tok AS (
+    SELECT unnest(regexp_extract_all(replace(lower(body), '’', ''''),
+                                     '[\p{L}\p{N}]+(?:''[\p{L}\p{N}]+)*')) AS word
+    FROM env
+)
+SELECT word, count(*)::BIGINT AS count
+FROM tok
+WHERE word NOT IN (SELECT word FROM stop_words)
+GROUP BY word
