@@ -1,12 +1,13 @@
 """Shared folders for checkpoints, stream sinks and lineage cuts.
 
 Jobs write only below the folder the cluster names in ``spark.checkpoint.dir`` (it must be on
-storage every executor sees).  Each run takes a fresh, uniquely named subfolder, so runs never
+storage every executor sees); a session that names none gets a local scratch folder.  Each run takes a fresh, uniquely named subfolder, so runs never
 overwrite one another and nothing outside what a run made is ever removed.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,10 +24,12 @@ def shared_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a folder every executor can reach"
-        )
+        # Only a session that names no shared folder (a local run) gets a scratch folder of
+        # its own; on a cluster spark.checkpoint.dir must point at shared storage.
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(root)
+        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+        root = jdir.get() if jdir.isDefined() else root
     return root.rstrip("/")
 
 
