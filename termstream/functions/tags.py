@@ -40,7 +40,8 @@ def _ends_with_any(word: Column, suffixes) -> Column:
 
 
 def is_all_digits(word: Column) -> Column:
-    return word.rlike("^[0-9]+$")
+    # \z, not $: in Java regex $ also matches before a final line break.
+    return word.rlike(r"^[0-9]+\z")
 
 
 def rule_tag(word: Column) -> Column:

@@ -1,16 +1,10 @@
-"""DuckDB statements of query results, kept as ``sql/<query>.sql`` beside the queries.
-
-Each statement reads the tables as views named after them and returns the same rows as the
-Spark query of that name; the tests compare the two.
-"""
+"""DuckDB statements of query results (see ``oracle_sql``), by query name."""
 
 from __future__ import annotations
 
-from pathlib import Path
-
-SQL_DIR = Path(__file__).with_name("sql")
+from termstream.plans.oracle_sql import ORACLES
 
 
 def oracle_statements() -> dict[str, str]:
-    """``{query name: DuckDB SQL}`` for every statement in the ``sql`` folder."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """``{query name: DuckDB SQL}``; the statements read the tables as views named after them."""
+    return dict(ORACLES)
