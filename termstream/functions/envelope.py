@@ -98,13 +98,15 @@ def encode_count(word: Column, count: Column) -> Column:
     return F.to_json(F.struct(word.alias("word"), count.cast("long").alias("count")))
 
 
-def parse_count_value(value: Column) -> Column:
+def parse_count_value(value: Column, parsed: Column | None = None) -> Column:
     """Struct ``(word, count, reason)`` of a count message value.
 
     ``reason`` is null for a value that parses as a JSON object with a string ``word`` and an
     integer ``count >= 0``, else the first failing reason.  The key check is done by callers.
+    Pass ``parsed`` (a column holding ``try_parse_json(value)``) to parse each value only once.
     """
-    parsed = F.try_parse_json(value)
+    if parsed is None:
+        parsed = F.try_parse_json(value)
     word_t = F.schema_of_variant(F.variant_get(parsed, "$.word", "variant"))
     count_t = F.schema_of_variant(F.variant_get(parsed, "$.count", "variant"))
     count = F.try_variant_get(parsed, "$.count", "bigint")

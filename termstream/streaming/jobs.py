@@ -82,7 +82,9 @@ def current_counts(messages: DataFrame, keys: list[str] | None = None) -> DataFr
     """Latest count per word from emitted count messages: counts only grow within one
     checkpoint's life, so the greatest is the latest and redelivered batches change nothing."""
     keys = list(keys or [])
-    parsed = messages.withColumn("_p", parse_count_value(F.col("value"))).filter(F.col("_p.reason").isNull())
+    parsed = (messages.withColumn("_j", F.try_parse_json(F.col("value")))
+              .withColumn("_p", parse_count_value(F.col("value"), F.col("_j"))).drop("_j")
+              .filter(F.col("_p.reason").isNull()))
     return parsed.groupBy(*keys, F.col("_p.word").alias("word")).agg(F.max("_p.count").alias("count"))
 
 
@@ -239,8 +241,10 @@ def start_count_index(messages: DataFrame, log_path: str, index_path: str, quara
     """Index stage for the count topic.
 
     Per micro-batch: invalid messages go to the quarantine folder with their reason; valid ones
-    are written to the decoded count log partitioned by ``run_id`` and ``batch_id`` (a replayed
-    batch replaces its partitions); and per-(run, word) index updates go to the index folder.
+    are written to the decoded count log partitioned by ``run_id`` and stream micro-batch (a
+    replayed micro-batch replaces its partitions; redelivered count batches only repeat rows,
+    which every reader collapses by taking maxima); and per-(run, word) index updates go to the
+    index folder.
     ``read_count_index`` merges the updates into the current index.
     """
     from termstream.operators.countlog import parse_count_messages
@@ -254,9 +258,15 @@ def start_count_index(messages: DataFrame, log_path: str, index_path: str, quara
         invalid = F.col("reason").isNotNull() & (F.col("reason") != "key_mismatch")
         bad_write(batch.filter(invalid).select(*LOG_COLUMNS, "reason"), batch_id)
         valid = batch.filter(~invalid).select("run_id", "batch_id", "word", "count", "publish_ts")
+        # The decoded log is partitioned by run and by the stream's micro-batch, so a replayed
+        # micro-batch replaces exactly what it wrote; the log's own batch ids stay a column,
+        # sorted within files so readers can skip by batch.  (One folder per log batch would
+        # mean a tiny file per batch when batches are small.)
         (valid.select("run_id", "batch_id", "word", "count")
+         .withColumn("stream_batch", F.lit(batch_id).cast("long"))
+         .repartition("run_id").sortWithinPartitions("run_id", "batch_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id", "batch_id").parquet(log_path))
+         .partitionBy("run_id", "stream_batch").parquet(log_path))
         per_batch = valid.groupBy("run_id", "word", "batch_id").agg(
             F.max("count").alias("count"), F.max("publish_ts").alias("updated_ts"))
         delta = (per_batch.groupBy("run_id", "word")
@@ -285,7 +295,8 @@ def start_latest_counts(messages: DataFrame, sink: str, quarantine_path: str, ch
                         trigger: dict | None = None):
     """Keep each run's current word counts from the count topic: per batch the greatest count per
     (run, word) is appended; invalid values are quarantined.  ``read_latest_counts`` merges."""
-    parsed = messages.withColumn("_p", parse_count_value(F.col("value")))
+    parsed = (messages.withColumn("_j", F.try_parse_json(F.col("value")))
+              .withColumn("_p", parse_count_value(F.col("value"), F.col("_j"))).drop("_j"))
     write = batch_partition_writer(sink)
     bad_write = batch_partition_writer(quarantine_path)
 
