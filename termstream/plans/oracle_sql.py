@@ -476,6 +476,8 @@ FROM c GROUP BY norm
 ORACLES = {
     "word_counts": WORD_COUNTS,
     "noun_counts": NOUN_COUNTS,
+    "noun_counts_batch": NOUN_COUNTS,
+    "noun_counts_wire_batch": NOUN_COUNTS_WIRE,
     "noun_counts_wire": NOUN_COUNTS_WIRE,
     "stream_topic_noun_counts": TOPIC_NOUN_COUNTS,
     "noun_leaderboard": NOUN_LEADERBOARD,

@@ -15,6 +15,8 @@ from .conftest import data_dir, duck, rows_of, sql_rows
 QUERIES = {
     "word_counts": TQ.word_counts,
     "noun_counts": SQ.noun_counts,
+    "noun_counts_batch": TQ.noun_counts_batch,
+    "noun_counts_wire_batch": TQ.noun_counts_wire_batch,
     "noun_counts_wire": SQ.noun_counts_wire,
     "stream_topic_noun_counts": SQ.stream_topic_noun_counts,
     "noun_leaderboard": SQ.noun_leaderboard,
