@@ -382,6 +382,15 @@ SELECT a.word AS word_a, b.word AS word_b, count(*)::BIGINT AS comments
 FROM d a JOIN d b ON a.comment_id = b.comment_id AND a.word < b.word GROUP BY ALL HAVING count(*) >= 2
 """
 
+TERM_CLUSTERS = "WITH RECURSIVE " + NOUN_TOKENS + """,
+d AS (SELECT DISTINCT comment_id, word FROM nt),
+p AS (SELECT a.word AS a, b.word AS b FROM d a JOIN d b ON a.comment_id = b.comment_id AND a.word < b.word
+      GROUP BY ALL HAVING count(*) >= 5),
+e AS (SELECT a AS u, b AS v FROM p UNION SELECT b, a FROM p),
+reach(node, label) AS (SELECT DISTINCT u, u FROM e UNION SELECT e.v, r.label FROM reach r JOIN e ON e.u = r.node)
+SELECT node AS word, min(label) AS cluster, count(DISTINCT label)::BIGINT AS cluster_size FROM reach GROUP BY node
+"""
+
 LATEST_COUNTS = _w(VALID_COUNTS) + "SELECT run_id, word, max(count)::BIGINT AS count FROM vc GROUP BY run_id, word"
 
 COUNT_GROWTH = _w(VALID_COUNTS + """,
@@ -524,6 +533,7 @@ ORACLES = {
     "repeated_bodies": REPEATED_BODIES,
     "channel_activity": CHANNEL_ACTIVITY,
     "term_cooccurrence": TERM_COOCCURRENCE,
+    "term_clusters": TERM_CLUSTERS,
     "latest_counts": LATEST_COUNTS,
     "stream_latest_counts": LATEST_COUNTS,
     "count_growth": COUNT_GROWTH,
