@@ -1,10 +1,10 @@
 """Command-line entry points for the long-running jobs.
 
-    spark-submit -m termstream.streaming.main noun-counts --input-topic comments \\
+    spark-submit --py-files termstream.zip termstream/streaming/main.py noun-counts --input-topic comments \\
         --output-topic word-counts --checkpoint /shared/ckpt/noun-counts \\
         --tables /data/tables [--bootstrap-servers broker:9092 | --topic-folder DIR --sink-folder DIR]
 
-    spark-submit -m termstream.streaming.main publish --channel NAME --since 2025-02-15T00:00:00 \\
+    spark-submit --py-files termstream.zip termstream/streaming/main.py publish --channel NAME --since 2025-02-15T00:00:00 \\
         --output-topic comments --tables /data/tables [--bootstrap-servers ... | --sink-folder DIR]
 
 The stop list and lexicon are read from ``--tables`` (``stop_words`` and ``pos_lexicon``).
