@@ -1,8 +1,8 @@
 """Graph operators over noun co-occurrence: pair counts, connected topics, TextRank.
 
-The iterative ones (components, TextRank) run a fixed-point loop of joins and aggregates; each
-round's result is checkpointed to the shared folder so lineage stays short and a lost executor
-recomputes one round, not the whole history.
+The iterative ones (components, TextRank) run a fixed-point loop of joins and aggregates; results
+are checkpointed to the shared folder every round (components) or every few rounds (TextRank), so
+lineage stays short and a lost executor recomputes a few rounds, not the whole history.
 """
 
 from __future__ import annotations
@@ -81,7 +81,7 @@ def textrank(edges: DataFrame, weight: str = "comments", damping: float = DAMPIN
 
     score(v) = (1 - d) / N + d * sum over neighbours u of score(u) * w(u, v) / W(u).  Every node
     has an edge, so every node receives rank and none is lost to dangling nodes; a round is then
-    one join of the (cached) transition table with the scores and one aggregate.  Rounds run in
+    one join of the (checkpointed) transition table with the scores and one aggregate.  Rounds run in
     chains of ``ROUNDS_PER_CHECK``; after each chain the scores are checkpointed and the largest
     relative change of the chain's last round decides whether to stop.
     """
