@@ -34,7 +34,7 @@ UNKNOWN_WORDS_K = 100
 TRENDING_MIN = 5
 TRENDING_K = 20
 CLUSTER_MIN_COMMENTS = 5
-SEARCH_WORDS = ("goal",)
+SEARCH_WORDS = ("Roar", "Bricklee")
 
 
 def _tokens(spark, d, extra=None) -> DataFrame:

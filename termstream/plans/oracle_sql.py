@@ -326,8 +326,8 @@ FROM cur LEFT JOIN l USING (comment_id) WHERE cur.body IS NOT NULL
 FIRST_TAG = f"""SELECT comment_id, tagged[1].word AS first_word, tagged[1].pos_tag AS first_tag FROM ({TAG_TEXT})"""
 
 SEARCH_COMMENTS = _w(COMMENT_TOKENS + """,
-h AS (SELECT comment_id, count(*)::BIGINT AS hits FROM ct WHERE word IN ('goal') GROUP BY comment_id
-      HAVING count(DISTINCT word) = 1)
+h AS (SELECT comment_id, count(*)::BIGINT AS hits FROM ct WHERE word IN ('roar', 'bricklee') GROUP BY comment_id
+      HAVING count(DISTINCT word) = 2)
 """) + "SELECT cur.comment_id, cur.channel, cur.ts, h.hits, cur.body FROM h JOIN cur USING (comment_id)"
 
 TERM_COMMENT_INDEX = _w(COMMENT_TOKENS) + """
