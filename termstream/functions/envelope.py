@@ -51,6 +51,13 @@ def envelope_body(status: Column, parsed: Column) -> Column:
     return F.when(status == STATUS_OK, F.variant_get(parsed, "$.comment", "string"))
 
 
+def decode_envelope_columns(df):
+    """``df`` with ``status`` and ``body`` decoded from its binary ``value`` column."""
+    withjson = df.withColumn("_json", parsed_json(F.col("value")))
+    withstatus = withjson.withColumn("status", envelope_status(F.col("value"), F.col("_json")))
+    return withstatus.withColumn("body", envelope_body(F.col("status"), F.col("_json"))).drop("_json")
+
+
 def decode_text(value: Column) -> Column:
     """A binary payload as UTF-8 text, invalid bytes replaced by U+FFFD."""
     return F.make_valid_utf8(value.cast("string"))
@@ -79,10 +86,13 @@ def encode_envelope(body: Column, wire: bool = False) -> Column:
 
 
 def _lower_hex(js: Column) -> Column:
-    """Lower-case the hex digits of every ``\\uXXXX`` escape."""
-    # Split before each escape that is not itself preceded by a backslash, so a literal
-    # backslash-u written in the text (escaped as two backslashes) is left alone.
-    parts = F.split(js, r"(?<!\\)(?=\\u[0-9A-Fa-f]{4})", -1)
+    """Lower-case the hex digits of every ``\\uXXXX`` escape of JSON text.
+
+    Escaped backslashes (two backslash characters) are first swapped for NUL, which JSON text
+    never holds raw, so every backslash-u left is a real escape; they are swapped back after.
+    """
+    guarded = F.replace(js, F.lit("\\\\"), F.lit("\u0000"))
+    parts = F.split(guarded, r"(?=\\u[0-9A-Fa-f]{4})", -1)
     fixed = F.transform(
         parts,
         lambda p: F.when(
@@ -90,7 +100,7 @@ def _lower_hex(js: Column) -> Column:
             F.concat(F.lower(F.substring(p, 1, 6)), F.substring(p, 7, 1 << 30)),
         ).otherwise(p),
     )
-    return F.array_join(fixed, "")
+    return F.replace(F.array_join(fixed, ""), F.lit("\u0000"), F.lit("\\\\"))
 
 
 def encode_count(word: Column, count: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termstream.functions.envelope import STATUS_OK, decode_text, envelope_body, envelope_status, parsed_json
+from termstream.functions.envelope import STATUS_OK, decode_envelope_columns, decode_text
 from termstream.functions.timebuckets import utc_minute
 from termstream.operators.small import within_rows
 
@@ -45,9 +45,7 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 def with_decoded(records: DataFrame) -> DataFrame:
     """Add ``status`` and ``body`` decoded from the envelope in ``value`` (JSON parsed once)."""
-    withjson = records.withColumn("_json", parsed_json(F.col("value")))
-    withstatus = withjson.withColumn("status", envelope_status(F.col("value"), F.col("_json")))
-    return withstatus.withColumn("body", envelope_body(F.col("status"), F.col("_json"))).drop("_json")
+    return decode_envelope_columns(records)
 
 
 def decode_messages(records: DataFrame) -> DataFrame:
