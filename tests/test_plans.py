@@ -32,3 +32,13 @@ def test_channel_counts_aggregate_before_tagging(spark):
     plan = _plan(CQ.channel_noun_counts(spark, data_dir("sf0.001")))
     # Partial aggregation happens before the shuffle on (channel, word).
     assert "HashAggregate" in plan and "partial_count" in plan
+
+
+def test_cluster_settings_scale_with_input():
+    from termstream.sources.settings import cluster_settings, shuffle_partitions
+
+    assert shuffle_partitions(1 << 30) == 64
+    assert shuffle_partitions(100 * (1 << 40)) == 409600
+    conf = cluster_settings(100 * (1 << 40), "hdfs:///shared/ckpt")
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert conf["spark.checkpoint.dir"] == "hdfs:///shared/ckpt"
