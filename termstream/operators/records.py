@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from termstream.functions.envelope import STATUS_OK, decode_envelope_columns, decode_text
 from termstream.functions.timebuckets import utc_minute
-from termstream.operators.small import within_rows
 
 POSITION = ["topic", "topic_partition", "topic_offset"]
 # Offsets per block when ordering a partition's offsets; keeps each window task bounded even
@@ -20,27 +19,15 @@ POSITION = ["topic", "topic_partition", "topic_offset"]
 OFFSET_BLOCK = 1 << 20
 
 
-# Repeated positions are broadcast (so unique records skip the shuffle) up to this many.
-REPEATED_POSITIONS_BOUND = 1_000_000
-
-
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record position.
 
-    Rows sharing a position are exact copies.  Copies are rare, so the positions that repeat are
-    found first from the position columns alone (a narrow, partially aggregated shuffle); when
-    that set is provably small it is broadcast, unique records pass through without any shuffle
-    of their payloads, and only the repeated ones are de-duplicated.  Otherwise a plain
-    ``distinct`` (hash aggregate with map-side combine) keeps one row per position.
+    Rows sharing a position are exact copies, so a plain ``distinct`` over the selected columns
+    keeps one per position: a hash aggregate with map-side combine, so a hot key costs one
+    partial row per task.  Its shuffle by position also spreads the text work that follows
+    over all shuffle partitions, whatever the input's split count.
     """
-    repeated = (records.groupBy(*POSITION).agg(F.count(F.lit(1)).alias("_n"))
-                .filter(F.col("_n") > 1).select(*POSITION))
-    if not within_rows(repeated, REPEATED_POSITIONS_BOUND):
-        return records.distinct()
-    rep = F.broadcast(repeated)
-    singles = records.join(rep, POSITION, "left_anti")
-    copies = records.join(rep, POSITION, "left_semi").distinct()
-    return singles.unionByName(copies)
+    return records.distinct()
 
 
 def with_decoded(records: DataFrame) -> DataFrame:

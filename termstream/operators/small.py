@@ -14,14 +14,36 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+# Results of size checks of lookup tables, by (plan hash, input files, bound).
+_CHECKED: dict = {}
+
+
 def within_rows(df: DataFrame, bound: int) -> bool:
     """True when ``df`` has at most ``bound`` rows."""
     return df.limit(bound + 1).count() <= bound
 
 
-def sized(df: DataFrame, bound: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it is proven small, else unchanged."""
-    return F.broadcast(df) if within_rows(df, bound) else df
+def _check_key(df: DataFrame, bound: int):
+    try:
+        return (df.semanticHash(), tuple(sorted(df.inputFiles())), bound)
+    except Exception:
+        return None
+
+
+def sized(df: DataFrame, bound: int = DEFAULT_BROADCAST_ROWS, remember: bool = True) -> DataFrame:
+    """``df`` marked for broadcast when it is proven small, else unchanged.
+
+    With ``remember`` the check of a lookup table is reused while its plan and input files stay
+    the same (new or replaced files give a new key, so a grown table is checked again).
+    """
+    key = _check_key(df, bound) if remember else None
+    if key is not None and key in _CHECKED:
+        small = _CHECKED[key]
+    else:
+        small = within_rows(df, bound)
+        if key is not None:
+            _CHECKED[key] = small
+    return F.broadcast(df) if small else df
 
 
 def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
