@@ -25,17 +25,25 @@ def cooccurrence(noun_rows: DataFrame, min_comments: int = 2) -> DataFrame:
     """``(word_a, word_b, comments)``: comments mentioning both nouns, ``word_a < word_b``.
 
     A pair can reach ``min_comments`` only if both words do, so words used in fewer comments
-    are removed before the per-comment self-join.
+    are dropped first (the distinct (comment, noun) rows are checkpointed, as both steps read
+    them).  Each comment's remaining distinct nouns are gathered into one sorted
+    array (bounded by the comment's length) and its pairs are generated from the array, so the
+    pairs come from one shuffle by comment instead of a self-join.
     """
-    distinct = noun_rows.select("comment_id", "word").distinct()
+    ensure_checkpoint_dir(noun_rows.sparkSession)
+    # Materialized once: both the word filter and the pair generation read it.
+    distinct = noun_rows.select("comment_id", "word").distinct().checkpoint()
     if min_comments > 1:
         frequent = (distinct.groupBy("word").agg(F.count(F.lit(1)).alias("_c"))
                     .filter(F.col("_c") >= min_comments).select("word"))
         distinct = distinct.join(frequent, "word", "left_semi")
-    a = distinct.select("comment_id", F.col("word").alias("word_a"))
-    b = distinct.select("comment_id", F.col("word").alias("word_b"))
-    pairs = a.join(b, "comment_id").filter(F.col("word_a") < F.col("word_b"))
-    return (pairs.groupBy("word_a", "word_b").agg(F.count(F.lit(1)).alias("comments"))
+    per_comment = distinct.groupBy("comment_id").agg(F.array_sort(F.collect_list("word")).alias("_w"))
+    pairs = per_comment.select(F.explode(F.flatten(F.transform(
+        F.col("_w"),
+        lambda a, i: F.transform(F.slice(F.col("_w"), i + 2, F.size(F.col("_w"))),
+                                 lambda b: F.struct(a.alias("word_a"), b.alias("word_b")))))).alias("_p"))
+    return (pairs.groupBy(F.col("_p.word_a").alias("word_a"), F.col("_p.word_b").alias("word_b"))
+            .agg(F.count(F.lit(1)).alias("comments"))
             .filter(F.col("comments") >= min_comments))
 
 

@@ -39,6 +39,9 @@ def comment_nouns(tokens: DataFrame, lexicon: DataFrame, keys: list[str] | None
 
 
 def noun_tokens(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Token rows whose word is a noun (the test runs once per distinct word)."""
-    vocab = keep_nouns(tokens.select("word").distinct(), lexicon).withColumnRenamed("word", "_nw")
-    return tokens.join(vocab, tokens["word"] == vocab["_nw"], "left_semi")
+    """Token rows whose word is a noun.
+
+    The lexicon's noun flags are broadcast (after a size check), so the test is a hash lookup
+    inside the token scan, one pass with no shuffle of the tokens.
+    """
+    return keep_nouns(tokens, lexicon)

@@ -27,11 +27,11 @@ def thread_roots(current: DataFrame) -> DataFrame:
     for _ in range(MAX_ROUNDS):
         nxt = ptr.select(F.col("comment_id").alias("_c"), F.col("ptr").alias("_pp"))
         step = (ptr.join(nxt, ptr["ptr"] == nxt["_c"], "left")
-                .select("comment_id", F.coalesce(F.col("_pp"), F.col("ptr")).alias("ptr"))
+                .select("comment_id", F.coalesce(F.col("_pp"), F.col("ptr")).alias("ptr"),
+                        (F.coalesce(F.col("_pp"), F.col("ptr")) != F.col("ptr")).alias("_moved"))
                 .checkpoint())
-        moved = (step.join(ptr.withColumnRenamed("ptr", "_old"), "comment_id")
-                 .filter(F.col("ptr") != F.col("_old")).limit(1).count())
-        ptr = step
+        moved = step.filter(F.col("_moved")).limit(1).count()
+        ptr = step.drop("_moved")
         if moved == 0:
             break
     return ptr.withColumnRenamed("ptr", "root_id")
