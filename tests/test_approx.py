@@ -156,3 +156,20 @@ def test_learned_tagger_beats_majority_on_held_out_words(spark):
     acc = pred.agg(F.avg((F.col("pos_tag") == F.col("label")).cast("double"))).first()[0]
     majority = test.groupBy("label").count().agg(F.max("count")).first()[0] / test.count()
     assert acc > majority + 0.05
+
+
+def test_distinct_authors_within_bounds(spark):
+    from termstream.operators.nouns import noun_tokens
+    from termstream.operators.tokens import tokenize_comments
+    from termstream.plans.common import comments, stops
+
+    folder = data_dir("sf0.01")
+    got = {r["word"]: (r["mentions"], r["authors"]) for r in CQ.approx_distinct_authors(spark, folder).collect()}
+    toks = tokenize_comments(comments(spark, folder), stops(spark, folder), extra=["author"])
+    exact = (noun_tokens(toks.filter(F.col("author").isNotNull()), lexicon(spark, folder))
+             .groupBy("word").agg(F.count(F.lit(1)).alias("m"), F.countDistinct("author").alias("a")))
+    want = {r["word"]: (r["m"], r["a"]) for r in exact.collect()}
+    assert set(got) == set(want)
+    for w, (m, a) in want.items():
+        assert got[w][0] == m
+        assert got[w][1] == a if a <= 100 else abs(got[w][1] - a) <= 0.1 * a
