@@ -7,7 +7,6 @@ lexicon join sees one row per word (per group) rather than one per occurrence.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from termstream.operators.counts import count_words
 from termstream.operators.lexicon import keep_nouns
