@@ -67,9 +67,13 @@ def count_messages(counts: DataFrame) -> DataFrame:
 
 def start_noun_counts(records: DataFrame, stop_words: DataFrame, lexicon: DataFrame, sink: str,
                       checkpoint: str, profile: str = "parsed", keys: list[str] | None = None,
-                      trigger: dict | None = None):
-    """Running noun counts, emitting in update mode one count message per touched noun."""
-    msgs = count_messages(noun_count_stream(records, stop_words, lexicon, profile, keys))
+                      trigger: dict | None = None, dedupe: bool = True):
+    """Running noun counts, emitting in update mode one count message per touched noun.
+
+    ``dedupe`` drops copies of a record position; a Kafka source never repeats an offset within
+    one checkpoint, so jobs reading Kafka turn it off and keep state bounded by the vocabulary.
+    """
+    msgs = count_messages(noun_count_stream(records, stop_words, lexicon, profile, keys, dedupe=dedupe))
     return _start(msgs, "update", batch_partition_writer(sink), checkpoint, trigger)
 
 
@@ -224,6 +228,12 @@ def start_comment_upsert(pulls: DataFrame, table: str, checkpoint: str, columns:
     return _start(comment_upserts(pulls, columns), "update", batch_partition_writer(table), checkpoint, trigger)
 
 
+def compact_comment_table(spark, table: str, out: str, columns: list[str]) -> None:
+    """Write the resolved comment table (one row per comment) to ``out``, e.g. for readers that
+    want a plain table; ``out`` must be a new folder."""
+    read_comment_table(spark, table, columns).write.mode("errorifexists").parquet(out)
+
+
 def read_comment_table(spark, table: str, columns: list[str]) -> DataFrame:
     """The merged comment table: per comment the row with the greatest ``fetched_ts``."""
     log = spark.read.parquet(table)
@@ -319,6 +329,6 @@ __all__ = [
     "noun_count_stream", "count_messages", "start_noun_counts", "read_count_sink", "current_counts",
     "start_leaderboard", "last_snapshot", "start_tap", "start_decode_split", "retry_survivors",
     "windowed_rate", "windowed_words", "start_append", "comment_upserts", "start_comment_upsert",
-    "read_comment_table", "start_count_index", "read_count_index", "start_latest_counts",
+    "read_comment_table", "compact_comment_table", "start_count_index", "read_count_index", "start_latest_counts",
     "read_latest_counts",
 ]

@@ -35,7 +35,8 @@ def run_noun_counts(spark: SparkSession, input_topic: str, output_topic: str, ch
     records = read_topic(spark, input_topic, bootstrap_servers=bootstrap_servers, fail_on_data_loss=False,
                          folder=topic_folder)
     if bootstrap_servers:
-        msgs = count_messages(noun_count_stream(records, stops, lex, profile))
+        # Offsets are read once per checkpoint, so no position de-duplication state is kept.
+        msgs = count_messages(noun_count_stream(records, stops, lex, profile, dedupe=False))
         return start_topic_sink(msgs, output_topic, bootstrap_servers, checkpoint, "update")
     return start_noun_counts(records, stops, lex, sink_folder, checkpoint, profile,
                              trigger=trigger or {"processingTime": "0 seconds"})
