@@ -9,7 +9,7 @@ hot channel never lands in one task without map-side combining.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termstream.functions.envelope import encode_envelope
@@ -123,7 +123,7 @@ def author_activity(comments: DataFrame, tokens: DataFrame) -> DataFrame:
 def repeated_bodies(comments: DataFrame, min_comments: int = 3) -> DataFrame:
     """Normalized texts used by at least ``min_comments`` distinct comments (templates, copy-paste)."""
     cur = current_versions(comments, ["comment_id", "channel", "author", "ts", "body"]).filter(F.col("body").isNotNull())
-    normed = cur.withColumn("norm", F.lower(squeeze_space(F.col("body"))))
+    normed = cur.withColumn("norm", normalized_body(F.col("body")))
     normed = normed.filter((F.col("norm") != "") & ~F.col("norm").isin(*PLACEHOLDER_BODIES))
     return (normed.groupBy("norm")
             .agg(F.countDistinct("comment_id").alias("comments"),
@@ -133,6 +133,26 @@ def repeated_bodies(comments: DataFrame, min_comments: int = 3) -> DataFrame:
             .filter(F.col("comments") >= min_comments))
 
 
+def normalized_body(body: Column) -> Column:
+    """Runs of white space squeezed to one space, trimmed and lower-cased: the key under which
+    copies of one text (templates, copy-paste) are grouped."""
+    return F.lower(squeeze_space(body))
+
+
+def without_repeated_bodies(current: DataFrame, min_comments: int = 3) -> DataFrame:
+    """Current comment versions whose normalized body is used by fewer than ``min_comments``
+    comments (bot templates and copy-paste removed); placeholder and empty bodies are kept."""
+    from termstream.operators.small import sized
+
+    normed = current.withColumn("_norm", normalized_body(F.col("body")))
+    repeated = (normed.filter(F.col("body").isNotNull())
+                .groupBy("_norm").agg(F.countDistinct("comment_id").alias("_n"))
+                .filter((F.col("_n") >= min_comments) & (F.col("_norm") != "")
+                        & ~F.col("_norm").isin(*PLACEHOLDER_BODIES))
+                .select("_norm"))
+    return normed.join(sized(repeated), "_norm", "left_anti").drop("_norm")
+
+
 def channel_activity(comments: DataFrame, channels: DataFrame) -> DataFrame:
     """Comments and authors per channel and UTC day, with zero rows for quiet days.
 

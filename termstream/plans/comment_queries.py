@@ -244,3 +244,14 @@ def textrank_keywords(spark: SparkSession, d: str) -> DataFrame:
 def word_totals(spark: SparkSession, d: str) -> DataFrame:
     """Occurrences of each cleaned word over the comment table (no tagging)."""
     return count_words(_tokens(spark, d))
+
+
+def human_noun_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Noun counts over comments whose text is not a template or copy-paste (a normalized body
+    used by three or more comments), the counts bots and copy-paste do not inflate."""
+    from termstream.operators.tokens import drop_stop_words, explode_words
+
+    cur = C.current_versions(comments(spark, d), ["comment_id", "body"])
+    kept = C.without_repeated_bodies(cur)
+    toks = drop_stop_words(explode_words(kept, "body", ["comment_id"]), stops(spark, d))
+    return comment_nouns(toks, lexicon(spark, d))

@@ -391,6 +391,16 @@ reach(node, label) AS (SELECT DISTINCT u, u FROM e UNION SELECT e.v, r.label FRO
 SELECT node AS word, min(label) AS cluster, count(DISTINCT label)::BIGINT AS cluster_size FROM reach GROUP BY node
 """
 
+HUMAN_NOUN_COUNTS = _w(NOUN_TOKENS + """,
+nb AS (SELECT comment_id, lower(trim(regexp_replace(body, '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g'))) AS norm
+       FROM cur WHERE body IS NOT NULL),
+rep AS (SELECT norm FROM nb WHERE norm <> '' AND norm NOT IN ('[deleted]', '[removed]')
+        GROUP BY norm HAVING count(DISTINCT comment_id) >= 3)
+""") + """
+SELECT word, count(*)::BIGINT AS count FROM nt
+WHERE comment_id NOT IN (SELECT comment_id FROM nb WHERE norm IN (SELECT norm FROM rep)) GROUP BY word
+"""
+
 LATEST_COUNTS = _w(VALID_COUNTS) + "SELECT run_id, word, max(count)::BIGINT AS count FROM vc GROUP BY run_id, word"
 
 COUNT_GROWTH = _w(VALID_COUNTS + """,
@@ -534,6 +544,7 @@ ORACLES = {
     "channel_activity": CHANNEL_ACTIVITY,
     "term_cooccurrence": TERM_COOCCURRENCE,
     "term_clusters": TERM_CLUSTERS,
+    "human_noun_counts": HUMAN_NOUN_COUNTS,
     "latest_counts": LATEST_COUNTS,
     "stream_latest_counts": LATEST_COUNTS,
     "count_growth": COUNT_GROWTH,

@@ -64,6 +64,7 @@ QUERIES = {
     "channel_activity": CQ.channel_activity,
     "term_cooccurrence": CQ.term_cooccurrence,
     "term_clusters": CQ.term_clusters,
+    "human_noun_counts": CQ.human_noun_counts,
     "latest_counts": LQ.latest_counts,
     "stream_latest_counts": SQ.stream_latest_counts,
     "count_growth": LQ.count_growth,
