@@ -49,9 +49,16 @@ def latest_counts(valid: DataFrame) -> DataFrame:
     return valid.groupBy("run_id", "word").agg(F.max("count").alias("count"))
 
 
+def by_run_and_word(valid: DataFrame) -> DataFrame:
+    """Cluster rows by (run, word) once, so a per-batch aggregate and the per-word step after it
+    (a window or a second aggregate on the same keys) share one shuffle.  Rows per (run, word)
+    are bounded by the run's batch count, so no key is large."""
+    return valid.repartition("run_id", "word")
+
+
 def batch_totals(valid: DataFrame) -> DataFrame:
     """Greatest count per run, word and batch."""
-    return valid.groupBy("run_id", "word", "batch_id").agg(F.max("count").alias("total"))
+    return by_run_and_word(valid).groupBy("run_id", "word", "batch_id").agg(F.max("count").alias("total"))
 
 
 def count_growth(valid: DataFrame) -> DataFrame:
@@ -75,7 +82,7 @@ def hourly_count_growth(growth: DataFrame, times: DataFrame) -> DataFrame:
 
 def count_log_anomalies(valid: DataFrame) -> DataFrame:
     """Batches that hold two counts for a word (conflict) or fall below an earlier batch (decrease)."""
-    per_batch = valid.groupBy("run_id", "word", "batch_id").agg(
+    per_batch = by_run_and_word(valid).groupBy("run_id", "word", "batch_id").agg(
         F.min("count").alias("_min"), F.max("count").alias("_max"))
     w = Window.partitionBy("run_id", "word").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     per_batch = per_batch.withColumn("_prev", F.max("_max").over(w))
@@ -122,7 +129,7 @@ def run_summary(messages: DataFrame) -> DataFrame:
 
 def word_first_seen(valid: DataFrame) -> DataFrame:
     """First batch of each word in each run, with the greatest count and least time in that batch."""
-    per_batch = valid.groupBy("run_id", "word", "batch_id").agg(
+    per_batch = by_run_and_word(valid).groupBy("run_id", "word", "batch_id").agg(
         F.max("count").alias("_c"), F.min("publish_ts").alias("_t"))
     first = per_batch.groupBy("run_id", "word").agg(
         F.min_by(F.struct("batch_id", "_c", "_t"), F.col("batch_id")).alias("_f"))
@@ -139,7 +146,7 @@ def search_terms(latest: DataFrame, prefix: str) -> DataFrame:
 
 def count_log_index(valid: DataFrame) -> DataFrame:
     """Current-count index per run and word: greatest count, last batch and its latest write time."""
-    per_batch = valid.groupBy("run_id", "word", "batch_id").agg(
+    per_batch = by_run_and_word(valid).groupBy("run_id", "word", "batch_id").agg(
         F.max("count").alias("_c"), F.max("publish_ts").alias("_t"))
     return (per_batch.groupBy("run_id", "word")
             .agg(F.max("_c").alias("count"),
