@@ -173,3 +173,23 @@ def test_distinct_authors_within_bounds(spark):
     for w, (m, a) in want.items():
         assert got[w][0] == m
         assert got[w][1] == a if a <= 100 else abs(got[w][1] - a) <= 0.1 * a
+
+
+def test_similar_terms_brute_force(spark):
+    from termstream.operators.learning import similar_terms
+
+    rng = np.random.default_rng(4)
+    # Made-up vectors: five small clusters of words.
+    rows = []
+    for c in range(5):
+        center = rng.normal(size=8)
+        for j in range(6):
+            rows.append((f"w{c}{j}", [float(x) for x in center + 0.1 * rng.normal(size=8)]))
+    vecs = spark.createDataFrame(rows, "word string, vector array<double>")
+    got = {}
+    for r in similar_terms(vecs, ["w00", "w31"], k=3).collect():
+        got.setdefault(r["word"], []).append((r["position"], r["other"]))
+    unit = {w: np.array(v) / np.linalg.norm(v) for w, v in rows}
+    for q in ["w00", "w31"]:
+        sims = sorted(((-float(unit[q] @ unit[o]), o) for o in unit if o != q))[:3]
+        assert [o for _, o in sorted(got[q])] == [o for _, o in sims]
