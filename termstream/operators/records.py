@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termstream.functions.envelope import STATUS_OK, decode_envelope_columns, decode_text
+from termstream.functions.envelope import STATUS_OK, decode_envelope_columns
 from termstream.functions.timebuckets import utc_minute
 
 POSITION = ["topic", "topic_partition", "topic_offset"]
@@ -46,12 +46,6 @@ def malformed_summary(decoded: DataFrame) -> DataFrame:
     return decoded.groupBy("topic", "status").agg(F.count(F.lit(1)).alias("records"))
 
 
-def message_text(records: DataFrame) -> DataFrame:
-    """Records as text: each position once, ``value_text`` decoded from UTF-8."""
-    recs = distinct_records(records.select(*POSITION, "publish_ts", "value"))
-    return recs.select(*POSITION, "publish_ts", decode_text(F.col("value")).alias("value_text"))
-
-
 def duplicate_messages(records: DataFrame) -> DataFrame:
     """Payloads published at two or more positions of one topic (producer retries)."""
     recs = distinct_records(records.select(*POSITION, "publish_ts", "value")).filter(F.col("value").isNotNull())

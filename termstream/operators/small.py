@@ -44,9 +44,3 @@ def sized(df: DataFrame, bound: int = DEFAULT_BROADCAST_ROWS, remember: bool = T
         if key is not None:
             _CHECKED[key] = small
     return F.broadcast(df) if small else df
-
-
-def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
-                bound: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join a large frame to a lookup table, broadcasting the table only when it is small."""
-    return big.join(sized(small, bound), on=on, how=how)

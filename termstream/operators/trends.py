@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termstream.functions.timebuckets import MICROS_PER_HOUR, utc_day, utc_hour
+from termstream.functions.timebuckets import MICROS_PER_HOUR, utc_hour
 
 # Burst detection: an hour is a burst when it has at least this many mentions ...
 BURST_MIN_COUNT = 10
@@ -14,11 +14,6 @@ BURST_FACTOR = 4.0
 BURST_BASELINE_HOURS = 24
 
 
-def daily_counts(tokens: DataFrame, ts_col: str = "ts") -> DataFrame:
-    """``(day, word, count)`` per UTC day of ``ts_col``."""
-    return tokens.groupBy(utc_day(F.col(ts_col)).alias("day"), "word").agg(F.count(F.lit(1)).alias("count"))
-
-
 def hourly_counts(tokens: DataFrame, ts_col: str = "ts", name: str = "window_start") -> DataFrame:
     """``(name, word, count)`` per whole UTC hour of ``ts_col``."""
     return tokens.groupBy(utc_hour(F.col(ts_col)).alias(name), "word").agg(F.count(F.lit(1)).alias("count"))

@@ -557,6 +557,7 @@ ORACLES = {
     "word_first_seen": WORD_FIRST_SEEN,
     "count_log_quarantine": COUNT_LOG_QUARANTINE,
     "count_log_index": COUNT_LOG_INDEX,
+    "count_log_index_batch": COUNT_LOG_INDEX,
     "lexicon_conflicts": LEXICON_CONFLICTS,
     "lexicon_clean": LEXICON_CLEAN,
 }

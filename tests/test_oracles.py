@@ -77,6 +77,7 @@ QUERIES = {
     "word_first_seen": LQ.word_first_seen,
     "count_log_quarantine": LQ.count_log_quarantine,
     "count_log_index": SQ.count_log_index,
+    "count_log_index_batch": LQ.count_log_index_batch,
     "lexicon_conflicts": XQ.lexicon_conflicts,
     "lexicon_clean": XQ.lexicon_clean,
 }

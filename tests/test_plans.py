@@ -42,3 +42,25 @@ def test_cluster_settings_scale_with_input():
     conf = cluster_settings(100 * (1 << 40), "hdfs:///shared/ckpt")
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert conf["spark.checkpoint.dir"] == "hdfs:///shared/ckpt"
+
+
+def test_table_writers(spark):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from termstream.operators.relevance import write_term_index
+    from termstream.plans import lexicon_queries as XQ
+
+    folder = data_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="run-")
+    XQ.write_clean_lexicon(spark, folder, f"{out}/lexicon")
+    clean = spark.read.parquet(f"{out}/lexicon")
+    assert clean.count() == clean.select("word").distinct().count() > 0
+    index = CQ.term_comment_index(spark, folder)
+    write_term_index(index, f"{out}/index", partitions=4)
+    back = spark.read.parquet(f"{out}/index")
+    assert back.count() == index.count()
+    # Clustered by word: each file holds a contiguous, non-overlapping range of words.
+    ranges = sorted(back.groupBy(F.input_file_name()).agg(F.min("word"), F.max("word")).collect(), key=lambda r: r[1])
+    assert all(a[2] < b[1] for a, b in zip(ranges, ranges[1:]))
