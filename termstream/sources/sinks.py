@@ -15,11 +15,16 @@ def batch_partition_writer(path: str, extra_partition_cols: tuple[str, ...] = ()
     """A ``foreachBatch`` function writing each batch to ``path/.../batch_id=N``, replacing it on replay."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (out.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*extra_partition_cols, "batch_id")
-         .parquet(path))
+        if extra_partition_cols:
+            out = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            (out.write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*extra_partition_cols, "batch_id")
+             .parquet(path))
+        else:
+            # The batch owns exactly one folder: overwrite it directly (readers of ``path`` see
+            # ``batch_id`` as a partition column).
+            batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
     return write
 
