@@ -13,6 +13,8 @@ RocksDB state store for long-lived jobs).
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +29,31 @@ from termstream.sources.sinks import batch_partition_writer
 AVAILABLE_NOW = {"availableNow": True}
 
 
+@contextmanager
+def state_partitions(spark, n: int | None = None):
+    """Start stateful queries with ``n`` state partitions (default: the smaller of the shuffle
+    partitions and the cluster's cores).
+
+    A stateful query fixes its partition count at its first start and keeps it in the
+    checkpoint; each micro-batch then runs one task per state partition.  Shuffle partitions
+    sized for large batch jobs would make every small micro-batch pay for that many tasks, so
+    the count is capped at the cores, and the session setting is restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    wanted = n or min(int(before), spark.sparkContext.defaultParallelism)
+    spark.conf.set(key, str(wanted))
+    try:
+        yield wanted
+    finally:
+        spark.conf.set(key, before)
+
+
 def _start(df: DataFrame, mode: str, writer, checkpoint: str, trigger: dict | None):
-    return (df.writeStream.outputMode(mode).foreachBatch(writer)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or AVAILABLE_NOW)).start())
+    with state_partitions(df.sparkSession):
+        return (df.writeStream.outputMode(mode).foreachBatch(writer)
+                .option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 def unique_positions(records: DataFrame) -> DataFrame:
@@ -131,9 +154,7 @@ def start_tap(records: DataFrame, sink: str, checkpoint: str, trigger: dict | No
     """Each record position once, decoded as text, appended to a parquet folder (exactly once)."""
     text = unique_positions(records.select(*POSITION, "publish_ts", "value")).select(
         *POSITION, "publish_ts", decode_text(F.col("value")).alias("value_text"))
-    return (text.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).option("path", sink)
-            .trigger(**(trigger or AVAILABLE_NOW)).start())
+    return start_append(text, sink, checkpoint, trigger)
 
 
 def start_decode_split(records: DataFrame, comments_sink: str, quarantine_sink: str, checkpoint: str,
@@ -200,9 +221,10 @@ def windowed_words(records: DataFrame, stop_words: DataFrame, lexicon: DataFrame
 
 def start_append(df: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None):
     """Append a streaming frame to a parquet folder (the file sink is exactly once)."""
-    return (df.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).option("path", sink)
-            .trigger(**(trigger or AVAILABLE_NOW)).start())
+    with state_partitions(df.sparkSession):
+        return (df.writeStream.format("parquet").outputMode("append")
+                .option("checkpointLocation", checkpoint).option("path", sink)
+                .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 # ---------------------------------------------------------------------------------------------
@@ -326,7 +348,7 @@ def read_latest_counts(spark, sink: str) -> DataFrame:
 
 
 __all__ = [
-    "noun_count_stream", "count_messages", "start_noun_counts", "read_count_sink", "current_counts",
+    "state_partitions", "noun_count_stream", "count_messages", "start_noun_counts", "read_count_sink", "current_counts",
     "start_leaderboard", "last_snapshot", "start_tap", "start_decode_split", "retry_survivors",
     "windowed_rate", "windowed_words", "start_append", "comment_upserts", "start_comment_upsert",
     "read_comment_table", "compact_comment_table", "start_count_index", "read_count_index", "start_latest_counts",

@@ -22,7 +22,7 @@ from termstream.operators.comments import publish_comments
 from termstream.sources import tables as T
 from termstream.sources.sinks import start_topic_sink
 from termstream.sources.topics import read_topic
-from termstream.streaming.jobs import count_messages, noun_count_stream, start_noun_counts
+from termstream.streaming.jobs import count_messages, noun_count_stream, start_noun_counts, state_partitions
 
 
 def run_noun_counts(spark: SparkSession, input_topic: str, output_topic: str, checkpoint: str, tables_dir: str,
@@ -37,7 +37,8 @@ def run_noun_counts(spark: SparkSession, input_topic: str, output_topic: str, ch
     if bootstrap_servers:
         # Offsets are read once per checkpoint, so no position de-duplication state is kept.
         msgs = count_messages(noun_count_stream(records, stops, lex, profile, dedupe=False))
-        return start_topic_sink(msgs, output_topic, bootstrap_servers, checkpoint, "update")
+        with state_partitions(spark):
+            return start_topic_sink(msgs, output_topic, bootstrap_servers, checkpoint, "update")
     return start_noun_counts(records, stops, lex, sink_folder, checkpoint, profile,
                              trigger=trigger or {"processingTime": "0 seconds"})
 
