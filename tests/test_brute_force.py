@@ -84,3 +84,24 @@ def test_raw_text_noun_counts(spark, scale):
                 wire[p] += 1
     want = {w: c for w, c in wire.items() if _is_noun(noun, w)}
     assert {r["word"]: r["count"] for r in TQ.noun_counts_wire_batch(spark, folder).collect()} == want
+
+
+def test_raw_pieces_of_valid_text(spark):
+    from pyspark.sql import functions as F
+
+    from termstream.operators.counts import count_words
+    from termstream.operators.tokens import raw_pieces
+
+    folder = data_dir("odd")
+    recs, _, _ = _tables(folder)
+    want = collections.Counter()
+    for v in recs["value"].dropna():
+        try:
+            text = v.decode("utf-8")
+        except UnicodeDecodeError:
+            continue
+        want.update(p.lower() for p in text.split(" "))
+    table = spark.read.parquet(f"{folder}/topic_messages.parquet")
+    valid = table.filter(F.expr("is_valid_utf8(cast(value as string))"))
+    got = {r["word"]: r["count"] for r in count_words(raw_pieces(valid)).collect()}
+    assert got == dict(want)
