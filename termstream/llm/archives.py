@@ -155,7 +155,8 @@ def convert_archives(archives: DataFrame, folder: str, first_by: Column | None =
             yield pd.DataFrame({"record": [warc_record(r) for r in batch.itertuples()]})
 
     (records.mapInPandas(form, "record binary").select(F.col("record").cast("string"))
-     .write.option("lineSep", RECORD_END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
+     .write.option("lineSep", RECORD_END).option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED")
+     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
 
 
 def warc_heads(stream: BinaryIO) -> Iterator[dict]:
