@@ -7,7 +7,7 @@ record gets a status that says why it is not usable.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Decode statuses of comment envelopes, in the order they are tested.
@@ -25,12 +25,23 @@ REASON_BAD_FIELDS = "bad_fields"
 REASON_KEY_MISMATCH = "key_mismatch"
 
 
-def parsed_json(value: Column) -> Column:
-    """The payload parsed as JSON into a variant; null when it is not valid JSON.
+# Follows the payload in an array, to tell that the parser read all of it.
+JSON_END = "~end~of~payload~"
 
-    Materialize it as its own column (see ``envelope_status``) so the parse runs once per row.
+
+def with_json(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """``df`` with a variant column ``name`` of the payload parsed as JSON, null when it is not.
+
+    Spark's parser stops after the first JSON value and would pass over what follows, so the
+    payload is parsed as an array's first element and only accepted when the end mark is the
+    second.  Of repeated keys the last counts.  The parse sits in a generator, which the optimizer
+    neither repeats nor moves, so it runs once per row however often the result is used.
     """
-    return F.try_parse_json(value.cast("string"))
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.concat(F.lit("["), value.cast("string"), F.lit(f',"{JSON_END}"]'))
+    held = df.select("*", F.explode_outer(F.array(F.try_parse_json(text))).alias(name))
+    whole = (F.try_variant_get(name, "$[1]", "string") == JSON_END) & F.variant_get(name, "$[2]", "variant").isNull()
+    return held.withColumn(name, F.when(whole, F.variant_get(name, "$[0]", "variant")))
 
 
 def envelope_status(value: Column, parsed: Column) -> Column:
@@ -53,7 +64,7 @@ def envelope_body(status: Column, parsed: Column) -> Column:
 
 def decode_envelope_columns(df):
     """``df`` with ``status`` and ``body`` decoded from its binary ``value`` column."""
-    withjson = df.withColumn("_json", parsed_json(F.col("value")))
+    withjson = with_json(df, F.col("value"), "_json")
     withstatus = withjson.withColumn("status", envelope_status(F.col("value"), F.col("_json")))
     return withstatus.withColumn("body", envelope_body(F.col("status"), F.col("_json"))).drop("_json")
 
@@ -108,15 +119,19 @@ def encode_count(word: Column, count: Column) -> Column:
     return F.to_json(F.struct(word.alias("word"), count.cast("long").alias("count")))
 
 
-def parse_count_value(value: Column, parsed: Column | None = None) -> Column:
+def with_count_value(messages: DataFrame, name: str = "_p") -> DataFrame:
+    """``messages`` with the struct of ``parse_count_value`` for their ``value``."""
+    return (with_json(messages, F.col("value"), "_j")
+            .withColumn(name, parse_count_value(F.col("value"), F.col("_j"))).drop("_j"))
+
+
+def parse_count_value(value: Column, parsed: Column) -> Column:
     """Struct ``(word, count, reason)`` of a count message value.
 
     ``reason`` is null for a value that parses as a JSON object with a string ``word`` and an
     integer ``count >= 0``, else the first failing reason.  The key check is done by callers.
-    Pass ``parsed`` (a column holding ``try_parse_json(value)``) to parse each value only once.
+    ``parsed`` holds the value's JSON (see ``with_json``).
     """
-    if parsed is None:
-        parsed = F.try_parse_json(value)
     word_t = F.schema_of_variant(F.variant_get(parsed, "$.word", "variant"))
     count_t = F.schema_of_variant(F.variant_get(parsed, "$.count", "variant"))
     count = F.try_variant_get(parsed, "$.count", "bigint")

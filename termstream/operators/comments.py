@@ -142,15 +142,13 @@ def normalized_body(body: Column) -> Column:
 def without_repeated_bodies(current: DataFrame, min_comments: int = 3) -> DataFrame:
     """Current comment versions whose normalized body is used by fewer than ``min_comments``
     comments (bot templates and copy-paste removed); placeholder and empty bodies are kept."""
-    from termstream.operators.small import sized
-
     normed = current.withColumn("_norm", normalized_body(F.col("body")))
     repeated = (normed.filter(F.col("body").isNotNull())
                 .groupBy("_norm").agg(F.countDistinct("comment_id").alias("_n"))
                 .filter((F.col("_n") >= min_comments) & (F.col("_norm") != "")
                         & ~F.col("_norm").isin(*PLACEHOLDER_BODIES))
                 .select("_norm"))
-    return normed.join(sized(repeated), "_norm", "left_anti").drop("_norm")
+    return normed.join(repeated, "_norm", "left_anti").drop("_norm")
 
 
 def channel_activity(comments: DataFrame, channels: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termstream.functions.envelope import REASON_KEY_MISMATCH, parse_count_value
+from termstream.functions.envelope import REASON_KEY_MISMATCH, with_count_value
 from termstream.functions.timebuckets import utc_hour
 
 LOG_COLUMNS = ["run_id", "batch_id", "key", "value", "publish_ts"]
@@ -19,8 +19,7 @@ LOG_COLUMNS = ["run_id", "batch_id", "key", "value", "publish_ts"]
 def parse_count_messages(messages: DataFrame) -> DataFrame:
     """Add ``word``, ``count`` (null unless valid) and ``reason`` (null when the value is valid;
     ``key_mismatch`` when it is valid but the key differs from the word)."""
-    parsed = (messages.withColumn("_j", F.try_parse_json(F.col("value")))
-              .withColumn("_p", parse_count_value(F.col("value"), F.col("_j"))).drop("_j"))
+    parsed = with_count_value(messages)
     reason = F.coalesce(F.col("_p.reason"),
                         F.when(~F.col("key").eqNullSafe(F.col("_p.word")), F.lit(REASON_KEY_MISMATCH)))
     return (parsed.withColumn("word", F.col("_p.word"))
@@ -32,9 +31,7 @@ def parse_count_messages(messages: DataFrame) -> DataFrame:
 def valid_counts(messages: DataFrame) -> DataFrame:
     """``(run_id, batch_id, word, count, publish_ts)`` of messages whose value is a valid count
     (the key is not checked)."""
-    p = (messages.withColumn("_j", F.try_parse_json(F.col("value")))
-         .withColumn("_p", parse_count_value(F.col("value"), F.col("_j"))).drop("_j")
-         .filter(F.col("_p.reason").isNull()))
+    p = with_count_value(messages).filter(F.col("_p.reason").isNull())
     return p.select("run_id", "batch_id", F.col("_p.word").alias("word"), F.col("_p.count").alias("count"), "publish_ts")
 
 
@@ -109,8 +106,7 @@ def redelivered_batches(messages: DataFrame) -> DataFrame:
 
 def run_summary(messages: DataFrame) -> DataFrame:
     """Per run: batch range and count, vocabulary, total mentions, invalid rows and time span."""
-    parsed = (messages.withColumn("_j", F.try_parse_json(F.col("value")))
-              .withColumn("_p", parse_count_value(F.col("value"), F.col("_j"))).drop("_j"))
+    parsed = with_count_value(messages)
     overall = (parsed.groupBy("run_id")
                .agg(F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch"),
                     F.countDistinct("batch_id").alias("batches"),

@@ -16,9 +16,7 @@ from termstream.sources.workdirs import ensure_checkpoint_dir
 DAMPING = 0.85
 # Stop when no score moves by more than this relative amount in one round.
 RANK_TOLERANCE = 1e-9
-MAX_RANK_ROUNDS = 400
 ROUNDS_PER_CHECK = 10
-MAX_LABEL_ROUNDS = 200
 
 
 def cooccurrence(noun_rows: DataFrame, min_comments: int = 2) -> DataFrame:
@@ -60,7 +58,7 @@ def connected_components(edges: DataFrame, src: str = "word_a", dst: str = "word
            .distinct().checkpoint())
     labels = und.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("label")).withColumnRenamed("u", "node")
     labels = labels.checkpoint()
-    for _ in range(MAX_LABEL_ROUNDS):
+    while True:
         nb = (und.join(labels.withColumnRenamed("node", "v").withColumnRenamed("label", "_lv"), "v")
               .groupBy("u").agg(F.min("_lv").alias("_m")))
         step = (labels.join(nb, labels["node"] == nb["u"], "left")
@@ -73,8 +71,7 @@ def connected_components(edges: DataFrame, src: str = "word_a", dst: str = "word
                    .filter(F.col("label") != F.col("_old")).limit(1).count())
         labels = step
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def clusters(edges: DataFrame) -> DataFrame:
@@ -111,15 +108,12 @@ def textrank(edges: DataFrame, weight: str = "comments", damping: float = DAMPIN
                 .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("score") * F.col("p"))).alias("score")))
 
     scores = out_w.select(F.col("u").alias("word"), F.lit(1.0 / n).alias("score")).checkpoint()
-    rounds = 0
-    while rounds < MAX_RANK_ROUNDS:
+    while True:
         for _ in range(ROUNDS_PER_CHECK - 1):
             scores = step(scores)
         before = scores.checkpoint()
         scores = step(before).checkpoint()
-        rounds += ROUNDS_PER_CHECK
         delta = (scores.join(before.withColumnRenamed("score", "_old"), "word")
                  .agg(F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score")).alias("d")).first()["d"])
         if delta is None or delta < RANK_TOLERANCE:
-            break
-    return scores
+            return scores

@@ -11,10 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termstream.functions.tags import UNKNOWN_TAG, is_noun_tag_list, rule_is_noun, rule_tags, tags_sort_key
-from termstream.operators.small import sized
-
-# Lexicons up to this many distinct words are broadcast to the tagging joins.
-LEXICON_BOUND = 5_000_000
 
 
 def noun_flags(lexicon: DataFrame) -> DataFrame:
@@ -26,7 +22,7 @@ def noun_flags(lexicon: DataFrame) -> DataFrame:
 
 def mark_nouns(df: DataFrame, lexicon: DataFrame, col: str = "word") -> DataFrame:
     """Add ``is_noun``: the lexicon decides for words it has, the suffix rules for the rest."""
-    flags = sized(noun_flags(lexicon), LEXICON_BOUND).withColumnRenamed("word", "_lw")
+    flags = noun_flags(lexicon).withColumnRenamed("word", "_lw")
     joined = df.join(flags, df[col] == flags["_lw"], "left")
     return (joined.withColumn("is_noun", F.when(F.col("_lw").isNotNull(), F.col("lex_noun"))
                               .otherwise(rule_is_noun(F.col(col))))
@@ -50,7 +46,7 @@ def lexicon_choice(lexicon: DataFrame) -> DataFrame:
 
 def tag_vocabulary(words: DataFrame, lexicon: DataFrame) -> DataFrame:
     """``(word, pos_tags, in_lexicon)`` for each distinct ``word`` of ``words``."""
-    choice = sized(lexicon_choice(lexicon), LEXICON_BOUND).withColumnRenamed("word", "_lw").withColumnRenamed("pos_tags", "_lt")
+    choice = lexicon_choice(lexicon).withColumnRenamed("word", "_lw").withColumnRenamed("pos_tags", "_lt")
     distinct = words.select("word").distinct()
     joined = distinct.join(choice, distinct["word"] == choice["_lw"], "left")
     in_lex = F.col("_lw").isNotNull()

@@ -12,26 +12,31 @@ from pyspark.sql import functions as F
 
 from termstream.sources.workdirs import ensure_checkpoint_dir
 
-MAX_ROUNDS = 64
-
 
 def thread_roots(current: DataFrame) -> DataFrame:
-    """``(comment_id, root_id)`` for every comment of ``current`` (one row per comment)."""
+    """``(comment_id, root_id)`` for every comment of ``current`` (one row per comment).
+
+    Comments whose replies run in a circle have no first comment; their root, and that of the
+    comments below them, is the circle's smallest id.  After ``r`` rounds a pointer has passed
+    ``2^r`` replies, so pointers that still move when that exceeds the number of comments circle,
+    and the smallest id that each has passed is then that of its circle.
+    """
     ensure_checkpoint_dir(current.sparkSession)
     ids = current.select("comment_id")
     links = current.select("comment_id", "parent_id")
     known = links.join(ids.withColumnRenamed("comment_id", "parent_id"), "parent_id", "left_semi")
     ptr = (links.join(known.select("comment_id", F.col("parent_id").alias("_p")), "comment_id", "left")
-           .select("comment_id", F.coalesce(F.col("_p"), F.col("comment_id")).alias("ptr"))
+           .select("comment_id", F.coalesce("_p", "comment_id").alias("ptr"), F.col("comment_id").alias("least"))
            .checkpoint())
-    for _ in range(MAX_ROUNDS):
-        nxt = ptr.select(F.col("comment_id").alias("_c"), F.col("ptr").alias("_pp"))
-        step = (ptr.join(nxt, ptr["ptr"] == nxt["_c"], "left")
-                .select("comment_id", F.coalesce(F.col("_pp"), F.col("ptr")).alias("ptr"),
-                        (F.coalesce(F.col("_pp"), F.col("ptr")) != F.col("ptr")).alias("_moved"))
-                .checkpoint())
-        moved = step.filter(F.col("_moved")).limit(1).count()
-        ptr = step.drop("_moved")
-        if moved == 0:
-            break
-    return ptr.withColumnRenamed("ptr", "root_id")
+    passed, comments = 1, ptr.count()
+    while True:
+        nxt = ptr.select(F.col("comment_id").alias("_c"), F.col("ptr").alias("_pp"), F.col("least").alias("_l"))
+        step = (ptr.join(nxt, ptr["ptr"] == nxt["_c"])
+                .select("comment_id", F.col("_pp").alias("ptr"), F.least("least", "_l").alias("least"),
+                        F.col("_l").alias("below"), (F.col("_pp") != F.col("ptr")).alias("moved")).checkpoint())
+        if step.filter("moved").limit(1).count() == 0:
+            return step.select("comment_id", F.col("ptr").alias("root_id"))
+        if passed > comments:
+            return step.select("comment_id", F.when(F.col("moved"), F.col("below")).otherwise(F.col("ptr")).alias("root_id"))
+        passed *= 2
+        ptr = step.drop("below", "moved")

@@ -14,15 +14,11 @@ from termstream.functions.envelope import STATUS_OK, decode_text
 from termstream.functions.text import ENVELOPE_KEY, fold_case, split_pieces, strip_symbols, word_array
 from termstream.operators.comments import current_versions
 from termstream.operators.records import POSITION, distinct_records, with_decoded
-from termstream.operators.small import sized
-
-# Stop lists are broadcast when at most this many words (a language's list is a few hundred).
-STOP_LIST_BOUND = 1_000_000
 
 
 def stop_list(stop_words: DataFrame) -> DataFrame:
-    """The distinct stop words as a one-column ``word`` frame, broadcast when small."""
-    return sized(stop_words.select("word").filter(F.col("word").isNotNull()).distinct(), STOP_LIST_BOUND)
+    """The distinct stop words as a one-column ``word`` frame."""
+    return stop_words.select("word").filter(F.col("word").isNotNull()).distinct()
 
 
 def drop_stop_words(tokens: DataFrame, stop_words: DataFrame, col: str = "word") -> DataFrame:

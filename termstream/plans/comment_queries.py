@@ -21,7 +21,6 @@ from termstream.operators.lexicon import tag_text as tag_text_op
 from termstream.operators.lexicon import tag_tokens
 from termstream.operators.nouns import comment_nouns, noun_tokens
 from termstream.operators.sketches import approx_distinct
-from termstream.operators.small import sized
 from termstream.operators.threads import thread_roots
 from termstream.operators.tokens import tokenize_comments as tokenize_op
 from termstream.plans.common import channels, comments, lexicon, stops
@@ -81,7 +80,7 @@ def daily_noun_counts(spark: SparkSession, d: str) -> DataFrame:
 def language_noun_counts(spark: SparkSession, d: str) -> DataFrame:
     """Noun counts per channel language (a comment counts once under each language of its channel)."""
     per_channel = comment_nouns(_tokens(spark, d, ["channel"]), lexicon(spark, d), keys=["channel"])
-    langs = sized(channels(spark, d).select(F.col("name").alias("channel"), "lang").distinct())
+    langs = channels(spark, d).select(F.col("name").alias("channel"), "lang").distinct()
     joined = per_channel.join(langs, "channel", "left")
     return joined.groupBy("lang", "word").agg(F.sum("count").cast("long").alias("count"))
 
@@ -138,7 +137,7 @@ def bigram_counts(spark: SparkSession, d: str) -> DataFrame:
 def unknown_words(spark: SparkSession, d: str, k: int = UNKNOWN_WORDS_K) -> DataFrame:
     """The k most frequent words the lexicon lacks, with the comments using them."""
     toks = _tokens(spark, d)
-    known = sized(lexicon(spark, d).select("word").filter(F.col("word").isNotNull()).distinct())
+    known = lexicon(spark, d).select("word").filter(F.col("word").isNotNull()).distinct()
     unknown = toks.join(known, "word", "left_anti")
     per = unknown.groupBy("word").agg(F.count(F.lit(1)).alias("count"), F.countDistinct("comment_id").alias("comments"))
     return top_k(per, k, position_type="int").select("position", "word", "count", "comments")
@@ -147,7 +146,7 @@ def unknown_words(spark: SparkSession, d: str, k: int = UNKNOWN_WORDS_K) -> Data
 def lexicon_coverage(spark: SparkSession, d: str) -> DataFrame:
     """Share of each channel's word occurrences that the lexicon has an entry for."""
     toks = _tokens(spark, d, ["channel"])
-    known = sized(lexicon(spark, d).select(F.col("word").alias("_k")).filter(F.col("_k").isNotNull()).distinct())
+    known = lexicon(spark, d).select(F.col("word").alias("_k")).filter(F.col("_k").isNotNull()).distinct()
     marked = toks.join(known, toks["word"] == known["_k"], "left")
     return (marked.groupBy("channel")
             .agg(F.count(F.lit(1)).alias("tokens"), F.count("_k").alias("covered"))

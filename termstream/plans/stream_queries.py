@@ -74,16 +74,14 @@ def message_tap(spark: SparkSession, d: str) -> DataFrame:
     """Each incoming record once, decoded as text."""
     run = new_run_dir(spark, "tap")
     _run(J.start_tap(_topic_stream(spark, d), f"{run}/out", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/out")
+    return J.read_tap(spark, f"{run}/out")
 
 
 def stream_decode_quarantine(spark: SparkSession, d: str) -> DataFrame:
     """Parsed comments and quarantined records from one checkpointed query, read back together."""
     run = new_run_dir(spark, "decode_split")
     _run(J.start_decode_split(_topic_stream(spark, d), f"{run}/comments", f"{run}/quarantine", f"{run}/checkpoint"))
-    cols = ["topic", "topic_partition", "topic_offset", "publish_ts", "status", "body"]
-    return spark.read.parquet(f"{run}/comments").select(*cols).unionByName(
-        spark.read.parquet(f"{run}/quarantine").select(*cols))
+    return J.read_decoded(spark, f"{run}/comments").unionByName(J.read_decoded(spark, f"{run}/quarantine"))
 
 
 def stream_comment_upsert(spark: SparkSession, d: str) -> DataFrame:

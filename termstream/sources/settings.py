@@ -21,6 +21,15 @@ def shuffle_partitions(input_bytes: int, target_partition_mb: int = TARGET_PARTI
     return max(MIN_SHUFFLE_PARTITIONS, math.ceil(input_bytes / (target_partition_mb << 20)))
 
 
+# The state store for long-lived jobs, and removal of checkpoints that nothing refers to any more.
+STREAMING_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def cluster_settings(input_bytes: int, checkpoint_dir: str,
                      target_partition_mb: int = TARGET_PARTITION_MB) -> dict[str, str]:
     """Recommended settings for a run over ``input_bytes`` of input with a shared checkpoint folder."""
@@ -33,7 +42,5 @@ def cluster_settings(input_bytes: int, checkpoint_dir: str,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{target_partition_mb}m",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        **STREAMING_SETTINGS,
     }

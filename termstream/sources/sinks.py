@@ -11,48 +11,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def batch_partition_writer(path: str, extra_partition_cols: tuple[str, ...] = ()):
-    """A ``foreachBatch`` function writing each batch to ``path/.../batch_id=N``, replacing it on replay."""
+def batch_partition_writer(path: str, column: str = "batch_id"):
+    """A ``foreachBatch`` function writing each batch to ``path/<column>=N``, replacing it on replay;
+    readers of ``path`` see the number as a column."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if extra_partition_cols:
-            out = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            (out.write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy(*extra_partition_cols, "batch_id")
-             .parquet(path))
-        else:
-            # The batch owns exactly one folder: overwrite it directly (readers of ``path`` see
-            # ``batch_id`` as a partition column).
-            batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={batch_id}")
 
     return write
 
 
-def start_folder_sink(df: DataFrame, path: str, checkpoint: str, mode: str, trigger: dict | None = None,
-                      query_name: str | None = None):
-    """Start ``df`` writing each micro-batch to ``path`` partitioned by batch id."""
-    w = (df.writeStream.outputMode(mode)
-         .foreachBatch(batch_partition_writer(path))
-         .option("checkpointLocation", checkpoint))
-    if query_name:
-        w = w.queryName(query_name)
-    w = w.trigger(**(trigger or {"availableNow": True}))
-    return w.start()
+def count_topic_writer(topic: str | None = None, bootstrap_servers: str | None = None, folder: str | None = None):
+    """A ``foreachBatch`` function publishing count messages with the run and batch they belong to.
 
+    The run is the streaming query's id, which lives as long as its checkpoint.  Kafka messages
+    carry run, batch and other columns (such as a leaderboard's position) as headers; a folder
+    topic has them as columns.  ``sources.topics.read_count_topic`` reads either.
+    """
 
-def start_topic_sink(df: DataFrame, topic: str, bootstrap_servers: str, checkpoint: str, mode: str):
-    """Publish ``(key, value)`` rows to a Kafka topic (at least once)."""
-    return (df.selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value")
-            .writeStream.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("topic", topic)
-            .option("checkpointLocation", checkpoint)
-            .outputMode(mode)
-            .start())
+    def write(batch: DataFrame, batch_id: int) -> None:
+        run = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        named = batch.withColumn("run_id", F.lit(run))
+        if not bootstrap_servers:
+            batch_partition_writer(folder)(named.withColumn("publish_ts", F.current_timestamp()), batch_id)
+            return
+        named = named.withColumn("batch_id", F.lit(batch_id))
+        headers = F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("string").cast("binary").alias("value"))
+                            for c in named.columns if c not in ("key", "value")])
+        (named.select("key", "value", headers.alias("headers")).write.format("kafka")
+         .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
+
+    return write
 
 
-def start_console_sink(df: DataFrame, mode: str = "append", truncate: bool = False):
+def start_console_sink(df: DataFrame, mode: str = "append", truncate: bool = False, trigger: dict | None = None):
     """Print each micro-batch (for looking at a stream by eye)."""
     return (df.writeStream.format("console").outputMode(mode)
-            .option("truncate", str(truncate).lower()).start())
+            .option("truncate", str(truncate).lower()).trigger(**(trigger or {"processingTime": "0 seconds"})).start())

@@ -63,3 +63,16 @@ def read_topic(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.parquet(folder)
     return df.filter(F.col("topic") == topic) if topic else df
+
+
+def read_count_topic(spark: SparkSession, topic: str | None = None, bootstrap_servers: str | None = None,
+                     folder: str | None = None) -> DataFrame:
+    """Subscribe to count messages as ``(run_id, batch_id, key, value, publish_ts)``: from Kafka,
+    whose headers name run and batch, or from the folder that a counting job writes."""
+    if not bootstrap_servers:
+        return spark.readStream.schema("key string, value string, run_id string, publish_ts timestamp, batch_id long").parquet(folder)
+    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+           .option("subscribe", topic).option("includeHeaders", "true").option("failOnDataLoss", "false").load())
+    headers = F.map_from_entries("headers")
+    return raw.select(headers["run_id"].cast("string").alias("run_id"), headers["batch_id"].cast("string").cast("long").alias("batch_id"),
+                      F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"), F.col("timestamp").alias("publish_ts"))

@@ -1,12 +1,14 @@
 """Shared folders for checkpoints, stream sinks and lineage cuts.
 
 Jobs write only below the folder the cluster names in ``spark.checkpoint.dir`` (it must be on
-storage every executor sees); a session that names none gets a local scratch folder.  Each run takes a fresh, uniquely named subfolder, so runs never
-overwrite one another and nothing outside what a run made is ever removed.
+storage every executor sees).  Only a session on one machine may leave it out and gets a scratch
+folder.  Each run takes a fresh, uniquely named subfolder, so runs never overwrite one another and
+nothing outside what a run made is ever removed.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -14,7 +16,7 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when the session names none."""
+    """The session's shared checkpoint folder; raises when a cluster's session names none."""
     root = None
     try:
         root = spark.conf.get("spark.checkpoint.dir", None)
@@ -24,8 +26,8 @@ def shared_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        # Only a session that names no shared folder (a local run) gets a scratch folder of
-        # its own; on a cluster spark.checkpoint.dir must point at shared storage.
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="run-")
         spark.sparkContext.setCheckpointDir(root)
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()

@@ -6,9 +6,10 @@ checkpoint folder, and returns the started ``StreamingQuery``.  Folder sinks wri
 failure never duplicates output; the checkpoint keeps offsets and operator state so totals
 continue across restarts.
 
-Record positions repeat only when a source replays them; jobs drop such copies with
-streaming de-duplication keyed by position (state grows with the positions seen; use the
-RocksDB state store for long-lived jobs).
+Record positions repeat only when files of a folder topic overlap.  Jobs that add records up then
+drop the copies by position, which keeps each position in the state store; a Kafka source never
+repeats an offset, so there they leave that out.  Jobs that pass records through keep no state, and
+copies are removed when their output is read.
 """
 
 from __future__ import annotations
@@ -18,33 +19,31 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termstream.functions.envelope import STATUS_OK, decode_text, encode_count, parse_count_value
-from termstream.operators.countlog import LOG_COLUMNS
+from termstream.functions.envelope import STATUS_OK, decode_text, encode_count, with_count_value
+from termstream.operators.countlog import LOG_COLUMNS, parse_count_messages
 from termstream.operators.counts import global_positions, top_k
 from termstream.operators.lexicon import keep_nouns
 from termstream.operators.nouns import topic_words
 from termstream.operators.records import POSITION, with_decoded
-from termstream.sources.sinks import batch_partition_writer
+from termstream.sources.sinks import batch_partition_writer, count_topic_writer
 
 AVAILABLE_NOW = {"availableNow": True}
 
 
 @contextmanager
 def state_partitions(spark, n: int | None = None):
-    """Start stateful queries with ``n`` state partitions (default: the smaller of the shuffle
-    partitions and the cluster's cores).
+    """Start stateful queries with ``n`` state partitions (default: the session's shuffle partitions).
 
-    A stateful query fixes its partition count at its first start and keeps it in the
-    checkpoint; each micro-batch then runs one task per state partition.  Shuffle partitions
-    sized for large batch jobs would make every small micro-batch pay for that many tasks, so
-    the count is capped at the cores, and the session setting is restored afterwards.
+    A stateful query fixes this number at its first start and keeps it in its checkpoint, so choose
+    it for the state that the job will hold in the end, about one partition per GB, not for the
+    cluster at hand.  Each micro-batch runs one task per state partition.  The session's setting is
+    restored afterwards.
     """
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
-    wanted = n or min(int(before), spark.sparkContext.defaultParallelism)
-    spark.conf.set(key, str(wanted))
+    spark.conf.set(key, str(n or before))
     try:
-        yield wanted
+        yield int(n or before)
     finally:
         spark.conf.set(key, before)
 
@@ -90,14 +89,16 @@ def count_messages(counts: DataFrame) -> DataFrame:
 
 def start_noun_counts(records: DataFrame, stop_words: DataFrame, lexicon: DataFrame, sink: str,
                       checkpoint: str, profile: str = "parsed", keys: list[str] | None = None,
-                      trigger: dict | None = None, dedupe: bool = True):
+                      trigger: dict | None = None, dedupe: bool = True, writer=None):
     """Running noun counts, emitting in update mode one count message per touched noun.
 
+    Messages go to the folder ``sink`` or, if given, to ``writer`` (see ``count_topic_writer``).
+
     ``dedupe`` drops copies of a record position; a Kafka source never repeats an offset within
     one checkpoint, so jobs reading Kafka turn it off and keep state bounded by the vocabulary.
     """
     msgs = count_messages(noun_count_stream(records, stop_words, lexicon, profile, keys, dedupe=dedupe))
-    return _start(msgs, "update", batch_partition_writer(sink), checkpoint, trigger)
+    return _start(msgs, "update", writer or count_topic_writer(folder=sink), checkpoint, trigger)
 
 
 def read_count_sink(spark, sink: str) -> DataFrame:
@@ -109,15 +110,12 @@ def current_counts(messages: DataFrame, keys: list[str] | None = None) -> DataFr
     """Latest count per word from emitted count messages: counts only grow within one
     checkpoint's life, so the greatest is the latest and redelivered batches change nothing."""
     keys = list(keys or [])
-    parsed = (messages.withColumn("_j", F.try_parse_json(F.col("value")))
-              .withColumn("_p", parse_count_value(F.col("value"), F.col("_j"))).drop("_j")
-              .filter(F.col("_p.reason").isNull()))
+    parsed = with_count_value(messages).filter(F.col("_p.reason").isNull())
     return parsed.groupBy(*keys, F.col("_p.word").alias("word")).agg(F.max("_p.count").alias("count"))
 
 
-def _snapshot_writer(sink: str, k: int | None):
-    """``foreachBatch`` function writing a complete-mode snapshot with positions."""
-    write = batch_partition_writer(sink)
+def _snapshot_writer(write, k: int | None):
+    """``foreachBatch`` function writing a complete-mode snapshot as count messages with positions."""
     order = [F.col("count").desc(), F.col("word").asc()]
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -125,25 +123,26 @@ def _snapshot_writer(sink: str, k: int | None):
             ranked = global_positions(batch, order)
         else:
             ranked = top_k(batch, k, position_type="int")
-        write(ranked, batch_id)
+        write(count_messages(ranked), batch_id)
 
     return each
 
 
 def start_leaderboard(records: DataFrame, stop_words: DataFrame, lexicon: DataFrame, sink: str,
                       checkpoint: str, k: int | None = None, profile: str = "parsed",
-                      trigger: dict | None = None):
-    """Noun counts re-emitted in full (complete mode) after each batch, with positions by count
-    descending then word.  With ``k`` only the top k rows of each snapshot are written."""
-    counts = noun_count_stream(records, stop_words, lexicon, profile)
-    return _start(counts, "complete", _snapshot_writer(sink, k), checkpoint, trigger)
+                      trigger: dict | None = None, dedupe: bool = True, writer=None):
+    """Noun counts re-emitted in full (complete mode) after each batch as count messages, with
+    positions by count descending then word.  With ``k`` only the top k rows of each snapshot are
+    written.  ``sink``, ``dedupe`` and ``writer`` are as for ``start_noun_counts``."""
+    counts = noun_count_stream(records, stop_words, lexicon, profile, dedupe=dedupe)
+    return _start(counts, "complete", _snapshot_writer(writer or count_topic_writer(folder=sink), k), checkpoint, trigger)
 
 
 def last_snapshot(spark, sink: str) -> DataFrame:
-    """The newest snapshot written by ``start_leaderboard``."""
+    """``(word, count, position)`` of the newest snapshot written by ``start_leaderboard``."""
     snaps = spark.read.parquet(sink)
     last = snaps.agg(F.max("batch_id").alias("b")).first()["b"]
-    return snaps.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
+    return with_count_value(snaps.filter(F.col("batch_id") == F.lit(last))).select("_p.word", "_p.count", "position")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -151,17 +150,27 @@ def last_snapshot(spark, sink: str) -> DataFrame:
 
 
 def start_tap(records: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None):
-    """Each record position once, decoded as text, appended to a parquet folder (exactly once)."""
-    text = unique_positions(records.select(*POSITION, "publish_ts", "value")).select(
-        *POSITION, "publish_ts", decode_text(F.col("value")).alias("value_text"))
-    return start_append(text, sink, checkpoint, trigger)
+    """Each record decoded as text and appended to a parquet folder (exactly once), without state.
+    ``read_tap`` removes copies of a position."""
+    return start_append(tapped(records), sink, checkpoint, trigger)
+
+
+def tapped(records: DataFrame) -> DataFrame:
+    """Records with their payload as text, whatever it holds."""
+    return records.select(*POSITION, "publish_ts", decode_text(F.col("value")).alias("value_text"))
+
+
+def read_tap(spark, sink: str) -> DataFrame:
+    """Each tapped record position once; copies are equal in all columns."""
+    return spark.read.parquet(sink).distinct()
 
 
 def start_decode_split(records: DataFrame, comments_sink: str, quarantine_sink: str, checkpoint: str,
                        trigger: dict | None = None):
     """Decode envelopes and write ok rows to one folder and the rest, with status, to another,
-    from one checkpointed query (a replayed batch overwrites its own partitions in both)."""
-    decoded = with_decoded(unique_positions(records.select(*POSITION, "publish_ts", "value"))).select(
+    from one checkpointed query (a replayed batch overwrites its own partitions in both).
+    No state is kept: copies of a position stay until ``read_decoded`` removes them."""
+    decoded = with_decoded(records.select(*POSITION, "publish_ts", "value")).select(
         *POSITION, "publish_ts", "status", "body")
     ok_write = batch_partition_writer(comments_sink)
     bad_write = batch_partition_writer(quarantine_sink)
@@ -175,6 +184,11 @@ def start_decode_split(records: DataFrame, comments_sink: str, quarantine_sink:
     return _start(decoded, "append", each, checkpoint, trigger)
 
 
+def read_decoded(spark, folder: str) -> DataFrame:
+    """The records of one of the two folders, each position once."""
+    return spark.read.parquet(folder).select(*POSITION, "publish_ts", "status", "body").distinct()
+
+
 # ---------------------------------------------------------------------------------------------
 # Event-time jobs (watermarked, bounded state)
 
@@ -231,9 +245,8 @@ def start_append(df: DataFrame, sink: str, checkpoint: str, trigger: dict | None
 # Comment table upsert
 
 
-def comment_upserts(pulls: DataFrame, columns: list[str]) -> DataFrame:
-    """Streaming: the current version of each comment, re-emitted (update mode) when a newer pull
-    arrives.  The state store holds one version per comment: the merged comment table."""
+def newest_versions(pulls: DataFrame, columns: list[str]) -> DataFrame:
+    """The version of each comment with the greatest ``fetched_ts``."""
     cols = [c for c in columns if c != "comment_id"]
     return (pulls.groupBy("comment_id")
             .agg(F.max_by(F.struct(*cols), F.col("fetched_ts")).alias("_v"))
@@ -244,24 +257,17 @@ def start_comment_upsert(pulls: DataFrame, table: str, checkpoint: str, columns:
                          trigger: dict | None = None):
     """Merge pulled versions into the comment table at ``table`` (newer ``fetched_ts`` wins).
 
-    Each batch appends its changed rows as a ``batch_id`` partition; ``read_comment_table``
-    resolves the current row per comment.  Replays and stale versions change nothing.
+    Each batch appends the newest version that it holds of each comment as a ``batch_id``
+    partition; ``read_comment_table`` resolves the current row per comment.  No state is kept, and
+    replays and stale versions change nothing.
     """
-    return _start(comment_upserts(pulls, columns), "update", batch_partition_writer(table), checkpoint, trigger)
-
-
-def compact_comment_table(spark, table: str, out: str, columns: list[str]) -> None:
-    """Write the resolved comment table (one row per comment) to ``out``, e.g. for readers that
-    want a plain table; ``out`` must be a new folder."""
-    read_comment_table(spark, table, columns).write.mode("errorifexists").parquet(out)
+    write = batch_partition_writer(table)
+    return _start(pulls.select(*columns), "append", lambda batch, n: write(newest_versions(batch, columns), n), checkpoint, trigger)
 
 
 def read_comment_table(spark, table: str, columns: list[str]) -> DataFrame:
     """The merged comment table: per comment the row with the greatest ``fetched_ts``."""
-    log = spark.read.parquet(table)
-    cols = [c for c in columns if c != "comment_id"]
-    return (log.groupBy("comment_id").agg(F.max_by(F.struct(*cols), F.col("fetched_ts")).alias("_v"))
-            .select("comment_id", *[F.col(f"_v.{c}").alias(c) for c in cols]))
+    return newest_versions(spark.read.parquet(table), columns)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -272,33 +278,23 @@ def start_count_index(messages: DataFrame, log_path: str, index_path: str, quara
                       checkpoint: str, trigger: dict | None = None):
     """Index stage for the count topic.
 
-    Per micro-batch: invalid messages go to the quarantine folder with their reason; valid ones
-    are written to the decoded count log partitioned by ``run_id`` and stream micro-batch (a
-    replayed micro-batch replaces its partitions; redelivered count batches only repeat rows,
-    which every reader collapses by taking maxima); and per-(run, word) index updates go to the
-    index folder.
-    ``read_count_index`` merges the updates into the current index.
+    Per micro-batch: invalid messages go to the quarantine folder with their reason, valid ones to
+    the decoded count log, and per-(run, word) updates to the index folder.  Each micro-batch owns
+    one partition of each folder and replaces it on replay.  ``read_count_log`` and
+    ``read_count_index`` merge what batches delivered again later repeat.
     """
-    from termstream.operators.countlog import parse_count_messages
-
     parsed = parse_count_messages(messages.select(*LOG_COLUMNS))
     bad_write = batch_partition_writer(quarantine_path)
     idx_write = batch_partition_writer(index_path)
+    log_write = batch_partition_writer(log_path, "stream_batch")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         invalid = F.col("reason").isNotNull() & (F.col("reason") != "key_mismatch")
         bad_write(batch.filter(invalid).select(*LOG_COLUMNS, "reason"), batch_id)
         valid = batch.filter(~invalid).select("run_id", "batch_id", "word", "count", "publish_ts")
-        # The decoded log is partitioned by run and by the stream's micro-batch, so a replayed
-        # micro-batch replaces exactly what it wrote; the log's own batch ids stay a column,
-        # sorted within files so readers can skip by batch.  (One folder per log batch would
-        # mean a tiny file per batch when batches are small.)
-        (valid.select("run_id", "batch_id", "word", "count")
-         .withColumn("stream_batch", F.lit(batch_id).cast("long"))
-         .repartition("run_id").sortWithinPartitions("run_id", "batch_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id", "stream_batch").parquet(log_path))
+        # Sorted within files, so readers of one run or batch skip the rest.
+        log_write(valid.select("run_id", "batch_id", "word", "count").sortWithinPartitions("run_id", "batch_id"), batch_id)
         per_batch = valid.groupBy("run_id", "word", "batch_id").agg(
             F.max("count").alias("count"), F.max("publish_ts").alias("updated_ts"))
         delta = (per_batch.groupBy("run_id", "word")
@@ -312,6 +308,11 @@ def start_count_index(messages: DataFrame, log_path: str, index_path: str, quara
     return _start(parsed, "append", each, checkpoint, trigger)
 
 
+def read_count_log(spark, log_path: str) -> DataFrame:
+    """``(run_id, batch_id, word, count)``: each count once, however often its batch was delivered."""
+    return spark.read.parquet(log_path).groupBy("run_id", "batch_id", "word").agg(F.max("count").alias("count"))
+
+
 def read_count_index(spark, index_path: str) -> DataFrame:
     """Merge index updates: greatest count, last batch, and the latest write time of that batch."""
     upd = spark.read.parquet(index_path)
@@ -327,8 +328,7 @@ def start_latest_counts(messages: DataFrame, sink: str, quarantine_path: str, ch
                         trigger: dict | None = None):
     """Keep each run's current word counts from the count topic: per batch the greatest count per
     (run, word) is appended; invalid values are quarantined.  ``read_latest_counts`` merges."""
-    parsed = (messages.withColumn("_j", F.try_parse_json(F.col("value")))
-              .withColumn("_p", parse_count_value(F.col("value"), F.col("_j"))).drop("_j"))
+    parsed = with_count_value(messages)
     write = batch_partition_writer(sink)
     bad_write = batch_partition_writer(quarantine_path)
 
@@ -349,8 +349,8 @@ def read_latest_counts(spark, sink: str) -> DataFrame:
 
 __all__ = [
     "state_partitions", "noun_count_stream", "count_messages", "start_noun_counts", "read_count_sink", "current_counts",
-    "start_leaderboard", "last_snapshot", "start_tap", "start_decode_split", "retry_survivors",
-    "windowed_rate", "windowed_words", "start_append", "comment_upserts", "start_comment_upsert",
-    "read_comment_table", "compact_comment_table", "start_count_index", "read_count_index", "start_latest_counts",
+    "start_leaderboard", "last_snapshot", "start_tap", "tapped", "read_tap", "start_decode_split", "read_decoded", "retry_survivors",
+    "windowed_rate", "windowed_words", "start_append", "newest_versions", "start_comment_upsert",
+    "read_comment_table", "start_count_index", "read_count_log", "read_count_index", "start_latest_counts",
     "read_latest_counts",
 ]

@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from termstream.functions.envelope import encode_envelope, parse_count_value
+from termstream.functions.envelope import decode_envelope_columns, encode_envelope, with_count_value
 from termstream.functions.tags import rule_tag
 from termstream.operators.lexicon import keep_nouns
 from termstream.operators.nouns import noun_counts, topic_words
@@ -124,7 +124,31 @@ def test_count_value_parse(spark):
     values = ['{"word":"goal","count":3}', '{"word":"goal","count":3.0}', '{"word":1,"count":2}',
               '{"word":"goal","count":-1}', '{"word":"goal"}', "[1]", "x", None, '{"word":"goal","count":"3"}']
     df = spark.createDataFrame([(v,) for v in values], "value string")
-    got = [tuple(r[0]) for r in df.select(parse_count_value(F.col("value"))).collect()]
+    got = [tuple(r[0]) for r in with_count_value(df).select("_p").collect()]
     assert got == [("goal", 3, None), (None, None, "bad_fields"), (None, None, "bad_fields"),
                    (None, None, "bad_fields"), (None, None, "bad_fields"), (None, None, "bad_json"),
                    (None, None, "bad_json"), (None, None, "null_value"), (None, None, "bad_fields")]
+
+
+def test_envelopes_are_parsed_strictly_and_once(spark):
+    # Made-up payloads: text after the envelope, repeated keys, values that are no objects.
+    cases = {'{"comment":"a"} trailing': "bad_json", '{"comment":"a"}]': "bad_json", '{"comment":"a"},1': "bad_json", "1],[1": "bad_json",
+             "": "bad_json", '{"comment":"a","x":1,"x":2}': "ok", '{"comment":"a"}\n': "ok", "null": "not_object", "[1]": "not_object",
+             '{"comment":null}': "no_comment"}
+    decoded = decode_envelope_columns(spark.createDataFrame([(c.encode(),) for c in cases], "value binary"))
+    assert {bytes(r["value"]).decode(): r["status"] for r in decoded.collect()} == cases
+    plan = decoded.filter("status = 'ok'").select("body")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
+
+
+def test_count_with_text_after_it_is_no_count(spark):
+    df = spark.createDataFrame([('{"word":"a","count":1} junk',), ('{"word":"a","count":1}',)], "value string")
+    assert sorted(str(r["reason"]) for r in with_count_value(df).select("_p.reason").collect()) == ["None", "bad_json"]
+
+
+def test_replies_in_a_circle_have_a_root(spark):
+    from termstream.operators.threads import thread_roots
+
+    links = [(1, None), (2, 1), (3, 2), (10, 12), (11, 10), (12, 11), (9, 12), (14, 9), (20, 99), (30, 30)]
+    roots = {r[0]: r[1] for r in thread_roots(spark.createDataFrame(links, "comment_id long, parent_id long")).collect()}
+    assert roots == {1: 1, 2: 1, 3: 1, 10: 10, 11: 10, 12: 10, 9: 10, 14: 10, 20: 20, 30: 30}
