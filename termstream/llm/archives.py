@@ -84,45 +84,38 @@ def iso_date(stamp: str) -> str:
     return f"{full[:4]}-{full[4:6]}-{full[6:8]}T{full[8:10]}:{full[10:12]}:{full[12:14]}Z"
 
 
-def read_arc(archives: DataFrame, payloads: bool) -> DataFrame:
-    """The records of ``archives`` (``path, content``, as Spark's binaryFile source reads them)."""
+def read_heads(archives: DataFrame) -> DataFrame:
+    """The records of ``archives`` (``path, content``, as Spark's binaryFile source reads them)
+    without their payloads."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for archive, content in zip(batch["path"], batch["content"]):
-                rows, held = [], 0
-                for record in arc_records(archive, content):
-                    if not payloads:
-                        del record["payload"]
-                    rows.append(record)
-                    held += record["payload_bytes"] * payloads
-                    if held > BATCH_BYTES or len(rows) >= RECORDS_PER_FILE:
-                        yield pd.DataFrame(rows)
-                        rows, held = [], 0
+                rows = [{k: v for k, v in record.items() if k != "payload"} for record in arc_records(archive, content)]
                 if rows:
                     yield pd.DataFrame(rows)
 
-    return archives.select("path", "content").mapInPandas(read, HEAD_TYPE + ", payload binary" * payloads)
+    return archives.select("path", "content").mapInPandas(read, HEAD_TYPE)
 
 
-def warc_record(row) -> bytes:
+def warc_record(record: dict, refers_to: str | None) -> bytes:
     """A WARC record without the line ends that close it.  A revisit keeps the head of the response
     and states the length of the payload that it leaves out."""
-    revisit = row.refers_to is not None
-    head, payload = row.head.encode("latin-1"), b"" if revisit else row.payload
+    revisit = refers_to is not None
+    head, payload = record["head"].encode("latin-1"), b"" if revisit else record["payload"]
     fields = {
-        "WARC-Type": "revisit" if revisit else row.type,
-        "WARC-Record-ID": f"<urn:uuid:{row.record_id}>",
-        "WARC-Date": row.date,
-        "WARC-Target-URI": None if row.type == "warcinfo" else row.uri,
-        "WARC-Filename": row.uri.removeprefix("filedesc://") if row.type == "warcinfo" else None,
-        "WARC-IP-Address": row.ip if row.type == "response" else None,
-        "WARC-Refers-To": f"<urn:uuid:{row.refers_to}>" if revisit else None,
+        "WARC-Type": "revisit" if revisit else record["type"],
+        "WARC-Record-ID": f"<urn:uuid:{record['record_id']}>",
+        "WARC-Date": record["date"],
+        "WARC-Target-URI": None if record["type"] == "warcinfo" else record["uri"],
+        "WARC-Filename": record["uri"].removeprefix("filedesc://") if record["type"] == "warcinfo" else None,
+        "WARC-IP-Address": record["ip"] if record["type"] == "response" else None,
+        "WARC-Refers-To": f"<urn:uuid:{refers_to}>" if revisit else None,
         "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest" if revisit else None,
-        "WARC-Payload-Digest": f"sha1:{row.digest}",
+        "WARC-Payload-Digest": f"sha1:{record['digest']}",
         "WARC-Block-Digest": f"sha1:{sha1(head + payload)}",
-        "X-Payload-Length": row.payload_bytes,
-        "Content-Type": "application/http; msgtype=response" if row.type == "response" else row.mime,
+        "X-Payload-Length": record["payload_bytes"],
+        "Content-Type": "application/http; msgtype=response" if record["type"] == "response" else record["mime"],
         "Content-Length": len(head) + len(payload),
     }
     lines = "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v is not None)
@@ -130,12 +123,14 @@ def warc_record(row) -> bytes:
 
 
 def revisits(records: DataFrame, first_by: Column, least_payload: int) -> DataFrame:
-    """``(record_id, refers_to)`` of the responses whose payload an earlier response holds."""
+    """``(archive, revisits)``: for each archive the records whose payload an earlier response holds,
+    as a map to that response."""
     same = records.where((F.col("type") == "response") & (F.col("payload_bytes") >= least_payload))
     order = F.struct(first_by.isNull().alias("unplaced"), first_by.alias("rank"), F.col("record_id"))
     firsts = (same.groupBy("digest").agg(F.min(order)["record_id"].alias("refers_to"), F.count(F.lit(1)).alias("n"))
               .where("n > 1").select("digest", "refers_to"))
-    return same.join(firsts, "digest").where("record_id != refers_to").select("record_id", "refers_to")
+    return (same.join(firsts, "digest").where("record_id != refers_to").groupBy("archive")
+            .agg(F.map_from_entries(F.collect_list(F.struct("record_id", "refers_to"))).alias("revisits")))
 
 
 def convert_archives(archives: DataFrame, folder: str, first_by: Column | None = None, least_payload: int = 0) -> None:
@@ -147,14 +142,22 @@ def convert_archives(archives: DataFrame, folder: str, first_by: Column | None =
     only, so no payload is kept in between; an empty table makes an empty folder.
     """
     first_by = F.struct("date", "archive", "offset") if first_by is None else first_by
-    again = saved(revisits(saved(read_arc(archives, payloads=False)), first_by, least_payload))
-    records = read_arc(archives, payloads=True).join(small_side(again), "record_id", "left")
+    again = saved(revisits(saved(read_heads(archives)), first_by, least_payload))
 
-    def form(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"record": [warc_record(r) for r in batch.itertuples()]})
-
-    (records.mapInPandas(form, "record binary").select(F.col("record").cast("string"))
+            for archive, content, known in zip(batch["path"], batch["content"], batch["revisits"]):
+                known, formed, held = dict(known or {}), [], 0
+                for record in arc_records(archive, content):
+                    formed.append(warc_record(record, known.get(record["record_id"])))
+                    held += len(formed[-1])
+                    if held > BATCH_BYTES:
+                        yield pd.DataFrame({"record": formed})
+                        formed, held = [], 0
+                yield pd.DataFrame({"record": formed})
+
+    files = archives.select("path", "content").join(small_side(again), F.col("path") == F.col("archive"), "left")
+    (files.select("path", "content", "revisits").mapInPandas(convert, "record binary").select(F.col("record").cast("string"))
      .write.option("lineSep", RECORD_END).option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED")
      .option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
 
