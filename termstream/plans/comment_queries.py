@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from termstream.functions.timebuckets import utc_day
 from termstream.operators import comments as C
+from termstream.operators import communities as CO
 from termstream.operators import graph as G
 from termstream.operators import relevance as V
 from termstream.operators import trends as TR
@@ -254,3 +255,14 @@ def human_noun_counts(spark: SparkSession, d: str) -> DataFrame:
     kept = C.without_repeated_bodies(cur)
     toks = drop_stop_words(explode_words(kept, "body", ["comment_id"]), stops(spark, d))
     return comment_nouns(toks, lexicon(spark, d))
+
+
+def channel_overlap(spark: SparkSession, d: str) -> DataFrame:
+    """Authors and nouns shared between each pair of channels."""
+    nouns = comment_nouns(_tokens(spark, d, ["channel"]), lexicon(spark, d), keys=["channel"])
+    return CO.channel_overlap(C.current_versions(comments(spark, d), ["comment_id", "channel", "author"]), nouns)
+
+
+def comment_sentiment_terms(spark: SparkSession, d: str) -> DataFrame:
+    """Nouns most mentioned in comments voted up and in comments voted down."""
+    return CO.score_terms(comment_nouns(_tokens(spark, d, ["score"]), lexicon(spark, d), keys=["score"]))

@@ -227,6 +227,32 @@ LANGUAGE_NOUN_COUNTS = _w(NOUN_TOKENS + """,
 cl AS (SELECT DISTINCT name, lang FROM channels)
 """) + "SELECT cl.lang, nt.word, count(*)::BIGINT AS count FROM nt LEFT JOIN cl ON cl.name = nt.channel GROUP BY ALL"
 
+CHANNEL_OVERLAP = _w(NOUN_TOKENS + """,
+ch AS (SELECT DISTINCT channel FROM cur WHERE channel IS NOT NULL),
+items AS (SELECT DISTINCT channel, 'a' AS kind, author AS item FROM cur WHERE author IS NOT NULL
+          UNION ALL SELECT DISTINCT channel, 'n', word FROM nt),
+per AS (SELECT a.channel AS channel_a, b.channel AS channel_b, i.kind, i.item, count(DISTINCT i.channel) AS n
+        FROM ch a JOIN ch b ON a.channel < b.channel LEFT JOIN items i ON i.channel IN (a.channel, b.channel) GROUP BY ALL)
+""") + """
+SELECT channel_a, channel_b,
+       count(*) FILTER (WHERE kind = 'a' AND n = 2)::BIGINT AS shared_authors,
+       count(*) FILTER (WHERE kind = 'a' AND n = 2) / nullif(count(*) FILTER (WHERE kind = 'a'), 0) AS author_overlap,
+       count(*) FILTER (WHERE kind = 'n' AND n = 2)::BIGINT AS shared_nouns,
+       count(*) FILTER (WHERE kind = 'n' AND n = 2) / nullif(count(*) FILTER (WHERE kind = 'n'), 0) AS noun_overlap
+FROM per GROUP BY ALL
+"""
+
+COMMENT_SENTIMENT_TERMS = _w(NOUN_TOKENS + """,
+s AS (SELECT word, count(*) FILTER (WHERE score > 1) AS hi, count(*) FILTER (WHERE score < 1) AS lo
+      FROM nt JOIN (SELECT comment_id, score FROM cur) USING (comment_id) GROUP BY word)
+""") + """
+SELECT word, hi::BIGINT AS high_count, lo::BIGINT AS low_count,
+       coalesce(hi / nullif(sum(hi) OVER (), 0), 0)::DOUBLE AS high_share, coalesce(lo / nullif(sum(lo) OVER (), 0), 0)::DOUBLE AS low_share,
+       CASE WHEN hi > 0 THEN row_number() OVER (ORDER BY hi DESC, word) END AS high_position,
+       CASE WHEN lo > 0 THEN row_number() OVER (ORDER BY lo DESC, word) END AS low_position
+FROM s WHERE hi + lo > 0
+"""
+
 HOURLY_TERM_COUNTS = _w(COMMENT_TOKENS) + """
 SELECT time_bucket(INTERVAL 1 HOUR, ts) AS window_start, word, count(*)::BIGINT AS count FROM ct GROUP BY ALL
 """
@@ -521,6 +547,8 @@ ORACLES = {
     "top_nouns": TOP_NOUNS,
     "channel_noun_counts": CHANNEL_NOUN_COUNTS,
     "channel_top_nouns": CHANNEL_TOP_NOUNS,
+    "channel_overlap": CHANNEL_OVERLAP,
+    "comment_sentiment_terms": COMMENT_SENTIMENT_TERMS,
     "daily_noun_counts": DAILY_NOUN_COUNTS,
     "language_noun_counts": LANGUAGE_NOUN_COUNTS,
     "hourly_term_counts": HOURLY_TERM_COUNTS,

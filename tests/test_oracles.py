@@ -41,6 +41,8 @@ QUERIES = {
     "top_nouns": CQ.top_nouns,
     "channel_noun_counts": CQ.channel_noun_counts,
     "channel_top_nouns": CQ.channel_top_nouns,
+    "channel_overlap": CQ.channel_overlap,
+    "comment_sentiment_terms": CQ.comment_sentiment_terms,
     "daily_noun_counts": CQ.daily_noun_counts,
     "language_noun_counts": CQ.language_noun_counts,
     "hourly_term_counts": CQ.hourly_term_counts,
