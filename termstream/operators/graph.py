@@ -25,8 +25,8 @@ def cooccurrence(noun_rows: DataFrame, min_comments: int = 2) -> DataFrame:
     A pair can reach ``min_comments`` only if both words do, so words used in fewer comments
     are dropped first (the distinct (comment, noun) rows are checkpointed, as both steps read
     them).  Each comment's remaining distinct nouns are gathered into one sorted
-    array (bounded by the comment's length) and its pairs are generated from the array, so the
-    pairs come from one shuffle by comment instead of a self-join.
+    array (bounded by the comment's length).  The array gives a row per first word and then a row
+    per partner, so the pairs need no self-join and never stand together in one row.
     """
     ensure_checkpoint_dir(noun_rows.sparkSession)
     # Materialized once: both the word filter and the pair generation read it.
@@ -36,11 +36,9 @@ def cooccurrence(noun_rows: DataFrame, min_comments: int = 2) -> DataFrame:
                     .filter(F.col("_c") >= min_comments).select("word"))
         distinct = distinct.join(frequent, "word", "left_semi")
     per_comment = distinct.groupBy("comment_id").agg(F.array_sort(F.collect_list("word")).alias("_w"))
-    pairs = per_comment.select(F.explode(F.flatten(F.transform(
-        F.col("_w"),
-        lambda a, i: F.transform(F.slice(F.col("_w"), i + 2, F.size(F.col("_w"))),
-                                 lambda b: F.struct(a.alias("word_a"), b.alias("word_b")))))).alias("_p"))
-    return (pairs.groupBy(F.col("_p.word_a").alias("word_a"), F.col("_p.word_b").alias("word_b"))
+    firsts = per_comment.select("_w", F.posexplode("_w").alias("_i", "word_a"))
+    pairs = firsts.select("word_a", F.explode(F.slice("_w", F.col("_i") + 2, F.size("_w"))).alias("word_b"))
+    return (pairs.groupBy("word_a", "word_b")
             .agg(F.count(F.lit(1)).alias("comments"))
             .filter(F.col("comments") >= min_comments))
 

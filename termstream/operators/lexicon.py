@@ -84,10 +84,14 @@ def tag_text(comments: DataFrame, tokens: DataFrame, lexicon: DataFrame) -> Data
         F.array().cast(f"array<{pair}>")).alias("tagged"))
 
 
-def first_tag(tagged: DataFrame) -> DataFrame:
-    """The first ``(word, pos_tag)`` of each comment's tagged text; nulls for an empty list."""
-    head = F.get(F.col("tagged"), 0)
-    return tagged.select("comment_id", head["word"].alias("first_word"), head["pos_tag"].alias("first_tag"))
+def first_tag(comments: DataFrame, tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The first word of each comment with its tag; nulls for a comment without words.
+
+    Only the earliest token of each comment is kept before anything is tagged.
+    """
+    earliest = tokens.groupBy("comment_id").agg(F.min_by("word", "pos").alias("word"))
+    tagged = tag_tokens(earliest, lexicon).select("comment_id", F.col("word").alias("first_word"), F.col("pos_tag").alias("first_tag"))
+    return comments.select("comment_id").distinct().join(tagged, "comment_id", "left")
 
 
 def tag_distribution(tagged_tokens: DataFrame) -> DataFrame:

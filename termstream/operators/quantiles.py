@@ -30,8 +30,9 @@ def exact_quantile(df: DataFrame, keys: list[str], value: str, q: float) -> Data
     tagged = df.select(*keys, F.col(value).alias("_v")).join(bounds, keys)
     below = tagged.groupBy(*keys).agg(F.count(F.when(F.col("_v") < F.col("_lo"), 1)).alias("_below"))
     inside = tagged.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    w = Window.partitionBy(*keys).orderBy("_v")
-    ranked = (inside.join(below, keys)
-              .withColumn("_r", F.row_number().over(w) + F.col("_below")))
-    exact = ranked.filter(F.col("_r") == F.col("_rank")).select(*keys, F.col("_v").alias("value"))
-    return exact
+    # Equal values are counted first, so the window sees each value of the bracket once.
+    tied = inside.groupBy(*keys, "_v", "_rank").agg(F.count(F.lit(1)).alias("_ties"))
+    upto = F.col("_below") + F.sum("_ties").over(Window.partitionBy(*keys).orderBy("_v"))
+    return (tied.join(below, keys).withColumn("_upto", upto)
+            .filter((F.col("_upto") >= F.col("_rank")) & (F.col("_upto") - F.col("_ties") < F.col("_rank")))
+            .select(*keys, F.col("_v").alias("value")))

@@ -162,7 +162,8 @@ def tag_text(spark: SparkSession, d: str) -> DataFrame:
 
 def first_tag(spark: SparkSession, d: str) -> DataFrame:
     """The first tagged word of each comment."""
-    return first_tag_op(tag_text(spark, d))
+    cur = C.current_versions(comments(spark, d), ["comment_id", "body"]).filter(F.col("body").isNotNull())
+    return first_tag_op(cur, _tokens(spark, d), lexicon(spark, d))
 
 
 def tag_distribution(spark: SparkSession, d: str) -> DataFrame:

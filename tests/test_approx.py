@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from termstream.operators.graph import clusters, textrank
+from termstream.functions.tags import rule_tag
 from termstream.operators.learning import apply_word_tagger, fit_word_tagger, training_words
 from termstream.operators.lexicon import lexicon_clean
 from termstream.operators.quantiles import exact_quantile
@@ -147,7 +148,12 @@ def test_clusters_match_union_find(spark):
     assert got == want
 
 
-def test_learned_tagger_beats_majority_on_held_out_words(spark):
+def test_exact_quantile_with_very_many_ties(spark):
+    rows = spark.range(30_000).select(F.lit("k").alias("k"), F.when(F.col("id") < 100, F.col("id")).otherwise(500).alias("x"))
+    assert [r["value"] for r in exact_quantile(rows, ["k"], "x", 0.5).collect()] == [500]
+
+
+def test_learned_tagger_is_as_good_as_the_rules_on_held_out_words(spark):
     clean = lexicon_clean(lexicon(spark, data_dir("sf0.001")))
     data = training_words(clean)
     train, test = data.randomSplit([0.8, 0.2], seed=11)
@@ -155,7 +161,8 @@ def test_learned_tagger_beats_majority_on_held_out_words(spark):
     pred = apply_word_tagger(model, test.select("word", "label"))
     acc = pred.agg(F.avg((F.col("pos_tag") == F.col("label")).cast("double"))).first()[0]
     majority = test.groupBy("label").count().agg(F.max("count")).first()[0] / test.count()
-    assert acc > majority + 0.05
+    rules = test.agg(F.avg((rule_tag(F.col("word")) == F.col("label")).cast("double"))).first()[0]
+    assert acc > majority + 0.05 and acc >= rules - 0.001
 
 
 def test_distinct_authors_within_bounds(spark):
