@@ -200,7 +200,7 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` with one row of each group of near-duplicates: that of the smallest id.
 
     Rows are told apart by id and text together, so repeated ids with different texts and null
-    ids are each judged by their own text, and of rows repeated in full one stays.
+    ids are each judged by their own text, and of rows repeated in full one stays.  Ids are numbers.
     """
     key = free_name(docs, "near_duplicate_key")
     keyed = docs.withColumn(key, F.struct(F.col(id_col).isNull().alias("n"), F.coalesce(F.col(id_col), F.lit(0)).alias("i"),

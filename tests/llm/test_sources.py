@@ -4,7 +4,6 @@ import gzip
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from termstream.llm import archives, mixing, token_counts, url_rules, vectors
