@@ -24,6 +24,8 @@ CURLY_APOSTROPHE = "’"
 STRAIGHT_APOSTROPHE = "'"
 # The wire profile drops this piece, the key of the JSON envelope.
 ENVELOPE_KEY = "comment"
+# A character code that lost its backslash, ``u00e9``; four letters, as in ``ufaced``, are no code.
+LOST_ESCAPE = r"u(?![a-f]{4})[0-9a-f]{4}"
 
 
 def fold_case(c: Column) -> Column:
@@ -54,3 +56,23 @@ def strip_symbols(c: Column) -> Column:
 def squeeze_space(c: Column) -> Column:
     """Replace each run of white space by one space and trim the ends."""
     return F.trim(F.regexp_replace(c, r"\s+", " "))
+
+
+def repair_escapes(c: Column) -> Column:
+    """Words with the codes of letters turned back into letters (``cafu00e9`` into ``café``).
+
+    Codes are read from left to right.  Those of letters beyond ASCII become the lower-case letter
+    and that of the curly apostrophe a straight one; all others stay.  Apostrophes at either end
+    are then removed, which may leave an empty word.
+    """
+
+    def repaired(piece: Column) -> Column:
+        code = F.substring(piece, 2, 4)
+        # Half of a surrogate pair is no character and can't be decoded.
+        whole = F.when((F.length(piece) == 5) & ~code.rlike("^d[89a-f]"), code).otherwise("0000")
+        letter = F.decode(F.unhex(whole), "UTF-16BE")
+        return (F.when(letter == CURLY_APOSTROPHE, STRAIGHT_APOSTROPHE)
+                .when(letter.rlike(r"^[\p{L}&&[^\x00-\x7F]]$"), F.lower(letter)).otherwise(piece))
+
+    pieces = F.regexp_extract_all(c, F.lit(f"(?s){LOST_ESCAPE}|."), 0)
+    return F.btrim(F.array_join(F.transform(pieces, repaired), ""), F.lit(STRAIGHT_APOSTROPHE))

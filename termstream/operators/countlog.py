@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termstream.functions.envelope import REASON_KEY_MISMATCH, with_count_value
+from termstream.functions.text import repair_escapes
 from termstream.functions.timebuckets import utc_hour
 
 LOG_COLUMNS = ["run_id", "batch_id", "key", "value", "publish_ts"]
@@ -46,6 +47,13 @@ def latest_counts(valid: DataFrame) -> DataFrame:
     return valid.groupBy("run_id", "word").agg(F.max("count").alias("count"))
 
 
+def repaired_counts(latest: DataFrame) -> DataFrame:
+    """Current counts with garbled words repaired: per run and repaired word the sum of the counts
+    and the number of ``spellings`` that it was counted under."""
+    return (latest.withColumn("word", repair_escapes(F.col("word"))).filter("word != ''").groupBy("run_id", "word")
+            .agg(F.sum("count").alias("count"), F.count(F.lit(1)).alias("spellings")))
+
+
 def by_run_and_word(valid: DataFrame) -> DataFrame:
     """Cluster rows by (run, word) once, so a per-batch aggregate and the per-word step after it
     (a window or a second aggregate on the same keys) share one shuffle.  Rows per (run, word)

@@ -22,6 +22,7 @@ from termstream.operators.lexicon import tag_text as tag_text_op
 from termstream.operators.lexicon import tag_tokens
 from termstream.operators.nouns import comment_nouns, noun_tokens
 from termstream.operators.sketches import approx_distinct
+from termstream.operators.threads import thread_overview as thread_overview_op
 from termstream.operators.threads import thread_roots
 from termstream.operators.tokens import tokenize_comments as tokenize_op
 from termstream.plans.common import channels, comments, lexicon, stops
@@ -120,6 +121,12 @@ def thread_noun_counts(spark: SparkSession, d: str) -> DataFrame:
     return comment_nouns(toks, lexicon(spark, d), keys=["root_id"]).select("root_id", "word", "count")
 
 
+def thread_overview(spark: SparkSession, d: str) -> DataFrame:
+    """Each discussion thread's size, people, depth, time span and most mentioned noun."""
+    cur = C.current_versions(comments(spark, d), ["comment_id", "parent_id", "channel", "author", "ts"])
+    return thread_overview_op(cur, comment_nouns(_tokens(spark, d), lexicon(spark, d), keys=["comment_id"]))
+
+
 def document_frequency(spark: SparkSession, d: str) -> DataFrame:
     """Comments using each word and its occurrences."""
     return V.document_frequency(_tokens(spark, d))

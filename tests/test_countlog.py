@@ -69,3 +69,15 @@ def test_index_and_first_seen(spark):
              for r in L.word_first_seen(valid).collect()}
     assert first[("r1", "goal")] == (5, 2, T0)
     assert first[("r1", "coach")] == (8, 1, T0 + dt.timedelta(minutes=191))
+
+
+def test_repaired_words(spark):
+    # Made-up counts: garbled and whole spellings of one word, codes that are no letters, and bare apostrophes.
+    latest = [("r1", "cafu00e9", 3), ("r1", "café", 2), ("r1", "trelu00c9", 1), ("r2", "cafu00e9", 7), ("r1", "donu2019t", 1),
+              ("r1", "u2019goalu2019", 4), ("r1", "u2019", 9), ("r1", "ufaced", 1), ("r1", "u0041bc", 1), ("r1", "ud83dude00", 1),
+              ("r1", "uu00e9", 1), ("r1", "u00E9", 1), ("r1", "u0020u00e9", 1), ("r1", "😀", 1), ("r1", "u00e", 1), ("r1", "''", 1)]
+    found = L.repaired_counts(spark.createDataFrame(latest, "run_id string, word string, count long")).collect()
+    assert {(r["run_id"], r["word"]): (r["count"], r["spellings"]) for r in found} == {
+        ("r1", "café"): (5, 2), ("r1", "trelé"): (1, 1), ("r2", "café"): (7, 1), ("r1", "don't"): (1, 1), ("r1", "goal"): (4, 1),
+        ("r1", "ufaced"): (1, 1), ("r1", "u0041bc"): (1, 1), ("r1", "ud83dude00"): (1, 1), ("r1", "ué"): (1, 1), ("r1", "u00E9"): (1, 1),
+        ("r1", "u0020é"): (1, 1), ("r1", "😀"): (1, 1), ("r1", "u00e"): (1, 1)}
