@@ -62,6 +62,19 @@ def envelope_body(status: Column, parsed: Column) -> Column:
     return F.when(status == STATUS_OK, F.variant_get(parsed, "$.comment", "string"))
 
 
+def bare_comment(value: Column, status: Column, parsed: Column) -> Column:
+    """The comment in a payload that is no envelope, or null.
+
+    A JSON string is taken as the text that it holds.  Other text is a comment as it stands, unless
+    it begins like an object or a string: that is a broken or foreign envelope, which may hold only
+    part of a comment.
+    """
+    text = value.cast("string")
+    return (F.when(status.isin(STATUS_NULL_VALUE, STATUS_BAD_UTF8), F.lit(None).cast("string"))
+            .when(F.schema_of_variant(parsed) == "STRING", F.try_variant_get(parsed, "$", "string"))
+            .when(~text.rlike(r'^[ \t\r\n]*[{"]'), text))
+
+
 def decode_envelope_columns(df):
     """``df`` with ``status`` and ``body`` decoded from its binary ``value`` column."""
     withjson = with_json(df, F.col("value"), "_json")

@@ -66,6 +66,21 @@ def publish_comments(comments: DataFrame, channel: str, since, wire: bool = Fals
                          encode_envelope(F.col("body"), wire=wire).alias("value"))
 
 
+def topic_records(comments: DataFrame, channels: DataFrame) -> DataFrame:
+    """Every comment as first pulled, as a record of each topic that its channel publishes to.
+
+    The comment's id is the record's offset, so a comment published again takes the same position
+    and counts once.  Null bodies and channels without a topic publish nothing.
+    """
+    first = (comments.groupBy("comment_id")
+             .agg(F.min_by(F.struct("channel", "body", F.col("fetched_ts").alias("publish_ts")), "fetched_ts").alias("_f"))
+             .select("comment_id", "_f.*").filter(F.col("body").isNotNull()))
+    topics = channels.filter(F.col("topic").isNotNull()).select(F.col("name").alias("channel"), "topic").distinct()
+    return first.join(topics, "channel").select(
+        F.lit(None).cast("binary").alias("key"), encode_envelope(F.col("body")).alias("value"), "topic",
+        F.lit(0).alias("topic_partition"), F.col("comment_id").alias("topic_offset"), "publish_ts", F.lit(0).alias("ts_type"))
+
+
 def first_pulls(comments: DataFrame) -> DataFrame:
     """The first pull (least ``fetched_ts``) of each comment with its fetch lag in seconds."""
     first = (comments.select("comment_id", "channel", "ts", "fetched_ts")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termstream.functions.envelope import STATUS_OK, decode_envelope_columns
+from termstream.functions.envelope import STATUS_OK, bare_comment, decode_envelope_columns, envelope_status, with_json
 from termstream.functions.timebuckets import utc_minute
 
 POSITION = ["topic", "topic_partition", "topic_offset"]
@@ -41,6 +41,14 @@ def decode_messages(records: DataFrame) -> DataFrame:
     return with_decoded(recs).select(*POSITION, "publish_ts", "status", "body")
 
 
+def unreadable_messages(records: DataFrame) -> DataFrame:
+    """Records that are no valid envelopes: position, ``status``, and in ``body`` the comment that
+    could be recovered, or null."""
+    parsed = with_json(records.select(*POSITION, "value"), F.col("value"), "_json")
+    bad = parsed.withColumn("status", envelope_status(F.col("value"), F.col("_json"))).filter(F.col("status") != STATUS_OK)
+    return bad.select(*POSITION, "status", bare_comment(F.col("value"), F.col("status"), F.col("_json")).alias("body"))
+
+
 def malformed_summary(decoded: DataFrame) -> DataFrame:
     """Record counts per topic and decode status."""
     return decoded.groupBy("topic", "status").agg(F.count(F.lit(1)).alias("records"))

@@ -8,10 +8,12 @@ to a fresh run folder under the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from termstream.operators.comments import COMMENT_COLUMNS
-from termstream.plans.common import lexicon, stops
+from termstream.operators.comments import COMMENT_COLUMNS, topic_records
+from termstream.plans.common import channels, comments, lexicon, stops
 from termstream.sources import tables as T
+from termstream.sources.topics import read_count_topic, read_topic
 from termstream.sources.workdirs import ensure_checkpoint_dir, new_run_dir
 from termstream.streaming import jobs as J
 
@@ -108,6 +110,43 @@ def count_log_index(spark: SparkSession, d: str) -> DataFrame:
     return J.read_count_index(spark, f"{run}/index")
 
 
-__all__ = ["noun_counts", "noun_counts_wire", "stream_topic_noun_counts", "noun_leaderboard",
+def recover_bad_messages(spark: SparkSession, d: str) -> DataFrame:
+    """Records that are no valid envelopes, with the comments that were recovered and published again."""
+    run = new_run_dir(spark, "recovery")
+    places = f"{run}/republished", f"{run}/quarantine"
+    _run(J.start_recovery(_topic_stream(spark, d), *places, f"{run}/checkpoint"))
+    return J.read_recovery(spark, *places)
+
+
+def named_entity_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Running counts of named entities on the comment topic, names of several words included."""
+    run = new_run_dir(spark, "entities")
+    _run(J.start_entity_counts(_topic_stream(spark, d), stops(spark, d), lexicon(spark, d), f"{run}/out", f"{run}/checkpoint"))
+    return J.current_entities(J.read_count_sink(spark, f"{run}/out"))
+
+
+def live_comment_index(spark: SparkSession, d: str) -> DataFrame:
+    """The whole chain: comments are published to their topics, nouns counted per topic, the counts
+    published, and an index of current counts kept from the published counts alone.
+
+    The comments arrive in two parts by the time of their first pull.  The counting and indexing jobs
+    end after the first part and go on from their checkpoints with the second.
+    """
+    run = new_run_dir(spark, "live_index")
+    ensure_checkpoint_dir(spark)
+    records, keys = topic_records(comments(spark, d), channels(spark, d)).checkpoint(), ("run_id", "topic")
+    middle = records.agg(F.timestamp_micros(F.avg(F.unix_micros("publish_ts")).cast("long"))).first()[0]
+    early = F.col("publish_ts") <= F.lit(middle)
+    for part in (early, ~early):
+        records.where(part).write.mode("append").parquet(f"{run}/topics")
+        _run(J.start_noun_counts(read_topic(spark, None, folder=f"{run}/topics"), stops(spark, d), lexicon(spark, d),
+                                 f"{run}/counts", f"{run}/counting", keys=["topic"]))
+        _run(J.start_latest_counts(read_count_topic(spark, folder=f"{run}/counts", keys=("topic",)), f"{run}/index",
+                                   f"{run}/quarantine", f"{run}/indexing", keys=keys))
+    return J.read_latest_counts(spark, f"{run}/index", keys).select("topic", "word", "count")
+
+
+__all__ = ["recover_bad_messages", "named_entity_counts", "live_comment_index",
+           "noun_counts", "noun_counts_wire", "stream_topic_noun_counts", "noun_leaderboard",
            "stream_top_nouns", "message_tap", "stream_decode_quarantine", "stream_comment_upsert",
            "stream_latest_counts", "count_log_index"]

@@ -37,7 +37,7 @@ def kafka_records(df: DataFrame) -> DataFrame:
 
 def read_topic(
     spark: SparkSession,
-    topic: str,
+    topic: str | None,
     bootstrap_servers: str | None = None,
     fail_on_data_loss: bool = False,
     folder: str | None = None,
@@ -47,7 +47,7 @@ def read_topic(
 
     With ``bootstrap_servers`` the Kafka source is used (it needs the spark-sql-kafka package);
     missing offsets are tolerated unless ``fail_on_data_loss``.  With ``folder`` the topic is a
-    folder of record files, filtered to ``topic`` when the files hold several.
+    folder of record files, filtered to ``topic`` unless that is None.
     """
     if bootstrap_servers:
         raw = (spark.readStream.format("kafka")
@@ -66,13 +66,16 @@ def read_topic(
 
 
 def read_count_topic(spark: SparkSession, topic: str | None = None, bootstrap_servers: str | None = None,
-                     folder: str | None = None) -> DataFrame:
-    """Subscribe to count messages as ``(run_id, batch_id, key, value, publish_ts)``: from Kafka,
-    whose headers name run and batch, or from the folder that a counting job writes."""
+                     folder: str | None = None, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Subscribe to count messages as ``(run_id, batch_id, key, value, publish_ts, *keys)``: from Kafka,
+    whose headers name run and batch, or from the folder that a counting job writes.  ``keys`` are
+    the text columns that the job counts by besides the word, such as ``topic``."""
     if not bootstrap_servers:
-        return spark.readStream.schema("key string, value string, run_id string, publish_ts timestamp, batch_id long").parquet(folder)
+        named = "".join(f"{key} string, " for key in keys)
+        return spark.readStream.schema(f"{named}key string, value string, run_id string, publish_ts timestamp, batch_id long").parquet(folder)
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
            .option("subscribe", topic).option("includeHeaders", "true").option("failOnDataLoss", "false").load())
     headers = F.map_from_entries("headers")
     return raw.select(headers["run_id"].cast("string").alias("run_id"), headers["batch_id"].cast("string").cast("long").alias("batch_id"),
-                      F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"), F.col("timestamp").alias("publish_ts"))
+                      F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"), F.col("timestamp").alias("publish_ts"),
+                      *[headers[key].cast("string").alias(key) for key in keys])

@@ -19,12 +19,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termstream.functions.envelope import STATUS_OK, decode_text, encode_count, with_count_value
+from termstream.functions.envelope import STATUS_OK, decode_text, encode_count, encode_envelope, with_count_value
 from termstream.operators.countlog import LOG_COLUMNS, parse_count_messages
 from termstream.operators.counts import global_positions, top_k
+from termstream.operators.entities import record_entities
 from termstream.operators.lexicon import keep_nouns
 from termstream.operators.nouns import topic_words
-from termstream.operators.records import POSITION, with_decoded
+from termstream.operators.records import POSITION, unreadable_messages, with_decoded
 from termstream.sources.sinks import batch_partition_writer, count_topic_writer
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -189,6 +190,57 @@ def read_decoded(spark, folder: str) -> DataFrame:
     return spark.read.parquet(folder).select(*POSITION, "publish_ts", "status", "body").distinct()
 
 
+def start_recovery(records: DataFrame, republished: str, quarantine: str, checkpoint: str, trigger: dict | None = None):
+    """Publish comments that were sent without a valid envelope again, with one.
+
+    New messages go to the folder ``republished`` with the topic that they belong to and the position
+    and status of the record that they replace; records without a recoverable comment go to
+    ``quarantine``.  Only positions of unreadable records are remembered, so that none is published
+    twice, and a job started again on its checkpoint goes on with new records only.
+    """
+    publish, keep = batch_partition_writer(republished), batch_partition_writer(quarantine)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        publish(batch.filter("body is not null").select(
+            *POSITION, "status", F.lit(None).cast("binary").alias("key"), encode_envelope(F.col("body")).alias("value")), batch_id)
+        keep(batch.filter("body is null").select(*POSITION, "status"), batch_id)
+        batch.unpersist()
+
+    return _start(unique_positions(unreadable_messages(records)), "append", each, checkpoint, trigger)
+
+
+def read_recovery(spark, republished: str, quarantine: str) -> DataFrame:
+    """``(*POSITION, status, body)`` of all unreadable records; ``body`` is read from the new envelopes."""
+    new = with_decoded(spark.read.parquet(republished).withColumnRenamed("status", "was")).select(*POSITION, F.col("was").alias("status"), "body")
+    return new.unionByName(spark.read.parquet(quarantine).select(*POSITION, "status"), allowMissingColumns=True)
+
+
+# ---------------------------------------------------------------------------------------------
+# Named entities
+
+
+def start_entity_counts(records: DataFrame, stop_words: DataFrame, lexicon: DataFrame, sink: str, checkpoint: str,
+                        trigger: dict | None = None, dedupe: bool = True, writer=None):
+    """Running counts of named entities (see ``operators.entities``), one message per touched entity:
+    its text as the key and compact JSON ``{"entity","words","mentions","comments"}`` as the value.
+    ``sink``, ``dedupe`` and ``writer`` are as for ``start_noun_counts``."""
+    if dedupe:
+        records = unique_positions(records.select(*POSITION, "value"))
+    found = record_entities(with_decoded(records.select("value")).filter(F.col("status") == STATUS_OK), stop_words, lexicon)
+    counts = found.groupBy("entity").agg(F.sum("mentions").alias("mentions"), F.count(F.lit(1)).alias("comments"))
+    words = F.size(F.split("entity", " ")).alias("words")
+    messages = counts.select(F.col("entity").alias("key"), F.to_json(F.struct("entity", words, "mentions", "comments")).alias("value"))
+    return _start(messages, "update", writer or count_topic_writer(folder=sink), checkpoint, trigger)
+
+
+def current_entities(messages: DataFrame) -> DataFrame:
+    """``(entity, words, mentions, comments)`` after the last published message of each entity."""
+    held = F.from_json("value", "entity string, words int, mentions long, comments long")
+    return (messages.select(held.alias("held")).select("held.*").groupBy("entity", "words")
+            .agg(F.max("mentions").alias("mentions"), F.max("comments").alias("comments")))
+
+
 # ---------------------------------------------------------------------------------------------
 # Event-time jobs (watermarked, bounded state)
 
@@ -325,9 +377,11 @@ def read_count_index(spark, index_path: str) -> DataFrame:
 
 
 def start_latest_counts(messages: DataFrame, sink: str, quarantine_path: str, checkpoint: str,
-                        trigger: dict | None = None):
+                        trigger: dict | None = None, keys: tuple[str, ...] = ("run_id",)):
     """Keep each run's current word counts from the count topic: per batch the greatest count per
-    (run, word) is appended; invalid values are quarantined.  ``read_latest_counts`` merges."""
+    (run, word) is appended; invalid values are quarantined.  ``read_latest_counts`` merges.
+
+    ``keys`` names what counts are kept apart by, such as run and topic of a job that counts by topic."""
     parsed = with_count_value(messages)
     write = batch_partition_writer(sink)
     bad_write = batch_partition_writer(quarantine_path)
@@ -337,19 +391,20 @@ def start_latest_counts(messages: DataFrame, sink: str, quarantine_path: str, ch
         bad_write(batch.filter(F.col("_p.reason").isNotNull())
                   .select(*LOG_COLUMNS, F.col("_p.reason").alias("reason")), batch_id)
         write(batch.filter(F.col("_p.reason").isNull())
-              .groupBy("run_id", F.col("_p.word").alias("word")).agg(F.max("_p.count").alias("count")), batch_id)
+              .groupBy(*keys, F.col("_p.word").alias("word")).agg(F.max("_p.count").alias("count")), batch_id)
         batch.unpersist()
 
     return _start(parsed, "append", each, checkpoint, trigger)
 
 
-def read_latest_counts(spark, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).groupBy("run_id", "word").agg(F.max("count").alias("count"))
+def read_latest_counts(spark, sink: str, keys: tuple[str, ...] = ("run_id",)) -> DataFrame:
+    return spark.read.parquet(sink).groupBy(*keys, "word").agg(F.max("count").alias("count"))
 
 
 __all__ = [
     "state_partitions", "noun_count_stream", "count_messages", "start_noun_counts", "read_count_sink", "current_counts",
-    "start_leaderboard", "last_snapshot", "start_tap", "tapped", "read_tap", "start_decode_split", "read_decoded", "retry_survivors",
+    "start_leaderboard", "last_snapshot", "start_tap", "tapped", "read_tap", "start_decode_split", "read_decoded",
+    "start_recovery", "read_recovery", "start_entity_counts", "current_entities", "retry_survivors",
     "windowed_rate", "windowed_words", "start_append", "newest_versions", "start_comment_upsert",
     "read_comment_table", "start_count_index", "read_count_log", "read_count_index", "start_latest_counts",
     "read_latest_counts",

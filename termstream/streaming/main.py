@@ -71,14 +71,16 @@ def run_tap(spark: SparkSession, input_topic: str, checkpoint: str | None = None
 def publish(spark: SparkSession, comments: DataFrame, channel: str, since: dt.datetime, output_topic: str,
             bootstrap_servers: str | None = None, sink_folder: str | None = None, wire: bool = True) -> None:
     """Publish one channel's comments since a time as keyless envelopes: to Kafka, or appended
-    to a folder of ``(key, value)`` rows."""
+    to a folder topic, where a comment's id is its offset."""
     msgs = publish_comments(comments, channel, since, wire=wire)
     if bootstrap_servers:
         (msgs.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
          .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
          .option("topic", output_topic).save())
     else:
-        msgs.select("key", "value", F.lit(output_topic).alias("topic")).write.mode("append").parquet(sink_folder)
+        (msgs.select("key", "value", F.lit(output_topic).alias("topic"), F.lit(0).alias("topic_partition"),
+                     F.col("comment_id").alias("topic_offset"), F.current_timestamp().alias("publish_ts"), F.lit(0).alias("ts_type"))
+         .write.mode("append").parquet(sink_folder))
 
 
 def arguments() -> argparse.ArgumentParser:
