@@ -18,28 +18,30 @@ from pyspark.sql import functions as F
 
 from termstream.llm.frames import as_text
 
-#: Labelled texts sampled per class, and the characters of each that training reads.
+#: Labelled texts sampled per class.
 SAMPLE_ROWS = 4000
-SAMPLE_CHARS = 4000
-#: Of those, the texts per class that the dictionaries are built from; the rest calibrate.
+#: Of those, the texts per class that the dictionaries are built from, and the length of the passage
+#: that each gives; the rest calibrate, with their whole texts.
 DICTIONARY_ROWS = 1500
+PASSAGE_CHARS = 4000
 DICTIONARY_BYTES = 1 << 18
 LEVEL = 3
 ACCEPTED_SCORE = 0.3
+#: Chance of being wrong that is left to the most and the least likely texts of the sample.
+DOUBT = 0.01
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Dictionaries for good and bad text, and the curve from size difference to probability.
+    """Dictionaries for good and bad text, and the ``chances`` of being good at some size ``differences``.
 
     Without dictionaries (a class has no labelled text) every text scores ``share``.
     """
 
     good: bytes = b""
     bad: bytes = b""
-    slope: float = 0.0
-    offset: float = 0.0
-    ceiling: float = 0.0
+    differences: tuple[float, ...] = ()
+    chances: tuple[float, ...] = ()
     share: float = 1.0
 
     def scorer(self):
@@ -47,12 +49,7 @@ class QualityModel:
         if not self.good:
             return lambda texts: np.full(len(texts), self.share)
         difference = size_difference(self.good, self.bad)
-
-        def score(texts) -> np.ndarray:
-            seen = np.minimum(np.fromiter(map(difference, texts), float, len(texts)), self.ceiling)
-            return 1 / (1 + np.exp(-np.clip(self.slope * seen + self.offset, -500, 500)))
-
-        return score
+        return lambda texts: np.interp(np.fromiter(map(difference, texts), float, len(texts)), self.differences, self.chances)
 
 
 def size_difference(good: bytes, bad: bytes):
@@ -79,51 +76,65 @@ def dictionary(texts: list[str]) -> bytes:
         return b"\n".join(samples)[:DICTIONARY_BYTES].ljust(8, b" ")
 
 
-def fit_curve(seen: np.ndarray, good: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
-    """Weighted logistic regression of ``good`` on one feature, by Newton steps."""
-    centre, spread = seen.mean(), seen.std() + 1e-9
-    x = np.c_[(seen - centre) / spread, np.ones(len(seen))]
-    w = np.zeros(2)
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (weight * (good - p)) - 1e-2 * w
-        w = w + np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2), slope)
-    return w[0] / spread, w[1] - w[0] * centre / spread
+def fit_curve(seen: np.ndarray, good: np.ndarray, weight: np.ndarray) -> tuple[tuple[float, ...], tuple[float, ...]]:
+    """The rising curve that comes closest to ``good``, as points (isotonic regression): neighbours
+    are pooled until the share of good texts rises from each pool to the next."""
+    place = np.unique(seen, return_inverse=True)[1]
+    pools: list[np.ndarray] = []  # weight of good texts, weight, weighted difference
+    for pool in np.c_[np.bincount(place, weight * good), np.bincount(place, weight), np.bincount(place, weight * seen)]:
+        while pools and pools[-1][0] * pool[1] >= pool[0] * pools[-1][1]:
+            pool = pool + pools.pop()
+        pools.append(pool)
+    # No text is certain, and beyond the outermost pools the curve goes on rising to keep texts apart.
+    return ((-1.0, *(float(p[2] / p[1]) for p in pools), 1.0),
+            (0.0, *(float(DOUBT + (1 - 2 * DOUBT) * p[0] / p[1]) for p in pools), 1.0))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 label_col: str = "quality") -> QualityModel:
     """A model from the labelled rows of ``docs``: ``labels`` holds ids with label 1 (good) or 0.
 
-    At most about ``SAMPLE_ROWS`` texts per class reach the driver, ``SAMPLE_CHARS`` characters
-    of each.  Ids that are null, that have other labels or both labels are not learned from.
+    At most ``SAMPLE_ROWS`` texts per class are learned from.  Of these the driver gets passages of
+    ``DICTIONARY_ROWS`` texts, taken from any place in them, and one number for each other text.
+    Ids that are null, that have other labels or both labels are not learned from.
     """
+    texts = docs.select(F.col(id_col).alias("id"), as_text(text_col).alias("text"))
     judged = (labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
-              .groupBy(F.col(id_col).alias("id")).agg(F.min(label_col).alias("good"), F.max(label_col).alias("_most"))
-              .where(F.col("good") == F.col("_most")).select("id", "good"))
+              .groupBy(F.col(id_col).alias("id")).agg(F.min(label_col).cast("int").alias("good"), F.max(label_col).alias("_most"))
+              .where(F.col("good") == F.col("_most")).select("id", "good").join(texts.select("id"), "id", "left_semi"))
     totals = {r["good"]: r["count"] for r in judged.groupBy("good").count().collect()}
     if len(totals) < 2:
         return QualityModel(share=float(next(iter(totals), 1)))
-    # The ids with the least hashes are the same sample on every run.
-    order = F.xxhash64("id", F.lit(SAMPLE_ROWS))
-    picked = [judged.where(F.col("good") == k).orderBy(order, "id").limit(SAMPLE_ROWS) for k in (0, 1)]
-    ids = F.broadcast(picked[0].unionByName(picked[1]))  # at most twice SAMPLE_ROWS ids
-    rows = (docs.select(F.col(id_col).alias("id"), F.substring(as_text(text_col), 1, SAMPLE_CHARS).alias("text"))
-            .join(ids, "id").groupBy("id", "good").agg(F.min("text").alias("text")).toPandas().sort_values("id"))
-    texts = {k: list(rows["text"][rows["good"] == k]) for k in (0, 1)}
-    if not texts[0] or not texts[1]:
-        return QualityModel(share=totals[1] / (totals[0] + totals[1]))
-    cut = {k: min(DICTIONARY_ROWS, (2 * len(t) + 2) // 3) for k, t in texts.items()}
-    good, bad = dictionary(texts[1][: cut[1]]), dictionary(texts[0][: cut[0]])
-    held = {k: t[cut[k]:] or t for k, t in texts.items()}
-    difference = size_difference(good, bad)
-    seen = np.array([difference(t) for k in (0, 1) for t in held[k]])
-    label = np.repeat([0.0, 1.0], [len(held[0]), len(held[1])])
+    picked = []
+    for label, total in totals.items():
+        # The ids with the least hashes are the same sample on every run.
+        rows = judged.where(F.col("good") == label).orderBy(F.xxhash64("id", F.lit(SAMPLE_ROWS)), "id").limit(SAMPLE_ROWS).collect()
+        cut = min(DICTIONARY_ROWS, (2 * len(rows) + 2) // 3)
+        picked += [(r["id"], label, k < cut, k >= cut or cut == len(rows)) for k, r in enumerate(rows)]
+    id_type = judged.schema["id"].dataType.simpleString()
+    sample = docs.sparkSession.createDataFrame(picked, f"id {id_type}, good int, trains boolean, calibrates boolean")
+
+    def learned(role: str, value: F.Column) -> pd.DataFrame:
+        """One value per sampled id; the sample is at most twice SAMPLE_ROWS ids."""
+        rows = texts.join(F.broadcast(sample.where(role)), "id")
+        return rows.select("id", "good", value.alias("value")).groupBy("id", "good").agg(F.min("value").alias("value")).toPandas().sort_values("id")
+
+    spare = F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(0))
+    start = 1 + F.pmod(F.xxhash64("id"), spare + 1).cast("int")
+    passages = learned("trains", F.col("text").substr(start, F.lit(PASSAGE_CHARS)))
+    good, bad = (dictionary(list(passages["value"][passages["good"] == k])) for k in (1, 0))
+
+    @F.pandas_udf("double")
+    def difference(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        measure = size_difference(good, bad)
+        for part in batches:
+            yield part.map(measure).astype(float)
+
+    held = learned("calibrates", difference("text"))
+    label = held["good"].to_numpy(float)
     # Each class weighs what it does among all labels, however many of it were sampled.
-    weight = np.where(label == 1, totals[1] / len(held[1]), totals[0] / len(held[0])) * len(label) / sum(totals.values())
-    ceiling = float(np.median(seen[label == 1]))  # beyond it a text is as good as they get
-    slope, offset = fit_curve(np.minimum(seen, ceiling), label, weight)
-    return QualityModel(good, bad, float(slope), float(offset), ceiling)
+    weight = np.where(label == 1, totals[1] / max(label.sum(), 1), totals[0] / max((1 - label).sum(), 1))
+    return QualityModel(good, bad, *fit_curve(held["value"].to_numpy(), label, weight))
 
 
 def quality_score(model: QualityModel, text_col: str = "text") -> F.Column:
