@@ -1,8 +1,8 @@
 """Quality scores from compression: does a text look more like good or like bad labelled text?
 
 Two zstandard dictionaries are built, one from good and one from bad labelled texts.  A text is
-compressed with each; the difference of the two sizes, per byte of text, is calibrated into the
-probability that the text is good.
+compressed with each, block by block; the difference of the two sizes, per byte of text, is
+calibrated into the probability that the text is good.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ DICTIONARY_ROWS = 1500
 PASSAGE_CHARS = 4000
 DICTIONARY_BYTES = 1 << 18
 LEVEL = 3
+#: Bytes of text compressed at a time.  Later in a long frame the text's own words replace the
+#: dictionary's, so each block starts from the dictionary alone and all parts of a text count alike.
+BLOCK_BYTES = 4000
 ACCEPTED_SCORE = 0.3
 #: Chance of being wrong that is left to the most and the least likely texts of the sample.
 DOUBT = 0.01
@@ -62,7 +65,8 @@ def size_difference(good: bytes, bad: bytes):
 
     def difference(text: str | None) -> float:
         data = (text or "").encode("utf-8", "surrogatepass")
-        return (len(sizes[1](data)) - len(sizes[0](data))) / (len(data) + 1)
+        blocks = [data[at : at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)]
+        return sum(len(sizes[1](b)) - len(sizes[0](b)) for b in blocks) / (len(data) + 1)
 
     return difference
 
