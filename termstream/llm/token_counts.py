@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import repeat
 
 import pandas as pd
 import sentencepiece
@@ -20,7 +19,8 @@ from termstream.llm.frames import as_text
 
 #: Marks the start of a word in piece vocabularies.
 WORD_START = "▁"
-#: Words whose counts a task keeps; then it starts afresh, which bounds its memory.
+#: Words whose counts a task keeps from one group of texts to the next; beyond that it starts afresh,
+#: so its memory is bounded by this and by the words of one group.
 KEPT_WORDS = 1_000_000
 
 
@@ -52,8 +52,6 @@ class TokenCounter:
         ``best[k]`` is the best score of the first ``k`` characters and ``tokens[k]`` its number of
         pieces; a word keeps both for the prefix that it shares with the word before it.
         """
-        if len(self.counts) + len(words) > KEPT_WORDS:
-            self.counts.clear()
         before, best, tokens = "", [0.0], [0]
         get, longest = self.scores.get, self.longest
         for word in sorted(words):
@@ -79,11 +77,13 @@ class TokenCounter:
     def count(self, texts: list[str]) -> list[tuple[int, int]]:
         """``(words, tokens)`` of each text; words lie between white space."""
         split = [text.split() for text in texts]
-        self.learn(set().union(*split) - self.counts.keys()) if split else None
-        missing = set().union(*split) - self.counts.keys() if split else set()
-        if missing:  # the kept words were dropped to make room
-            self.learn(missing)
-        return [(len(words), sum(map(self.counts.get, words, repeat(0)))) for words in split]
+        distinct = set().union(*split)
+        new = distinct - self.counts.keys()
+        if len(self.counts) + len(new) > KEPT_WORDS:
+            self.counts.clear()
+            new = distinct
+        self.learn(new)
+        return [(len(words), sum(map(self.counts.__getitem__, words))) for words in split]
 
 
 def count_tokens(docs: DataFrame, scores: dict[str, float], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
