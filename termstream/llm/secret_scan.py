@@ -2,7 +2,8 @@
 
 The patterns find assigned passwords and tokens, cloud access keys and long hexadecimal runs.
 Other long strings are judged by two first-order Markov models over characters, one of random
-strings and one of ordinary words and identifiers, compared by their log-likelihood ratio.
+strings and one of ordinary words and identifiers, compared by their log-likelihood ratio.  A key
+that is joined to ordinary words, as in a path, is found by the stretch that looks most random.
 """
 
 from __future__ import annotations
@@ -28,9 +29,11 @@ ASSIGN_PATTERN = re.compile(ASSIGNED, re.IGNORECASE | re.ASCII)
 ACCESS_PATTERN = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX_PATTERN = re.compile(r"[0-9a-f]{32,}")
 #: Strings that the character models judge.
-STRING_PATTERN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+LEAST_STRING = 20
+STRING_PATTERN = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_STRING},}}")
 
-CHARACTERS = string.ascii_letters + string.digits + "+/_=-"
+JOINTS = "+/_=-"
+CHARACTERS = string.ascii_letters + string.digits + JOINTS
 #: Alphabets of common keys and tokens, and the random strings made of each for training.
 KEY_ALPHABETS = (string.hexdigits[:16], string.ascii_uppercase + string.digits, string.ascii_lowercase + string.digits,
                  string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/", string.ascii_letters + string.digits + "_-")
@@ -90,16 +93,43 @@ class SecretFinder:
         self.ratios, self.least_ratio = ratios, least_ratio
         self.places = np.zeros(128, np.int64)
         self.places[[ord(c) for c in CHARACTERS]] = np.arange(len(CHARACTERS))
-
-    def randomness(self, value: str) -> float:
-        """Mean log-likelihood ratio per pair of characters; above zero looks random."""
+        # What each pair adds to a stretch.  Pairs with a joint never speak for a key: joints are rare
+        # in ordinary text, so a path of short words would look random by its slashes alone.
+        self.gains = ratios - least_ratio
+        joints = self.places[[ord(c) for c in JOINTS]]
+        self.gains[joints] = np.minimum(self.gains[joints], -0.01)
+        self.gains[:, joints] = np.minimum(self.gains[:, joints], -0.01)
+
+    def random_parts(self, value: str) -> list[tuple[int, int]]:
+        """``(start, end)`` of the parts of a string that look random: all of it if its mean ratio per
+        pair of characters is high enough, else each stretch whose mean is, up to the next joints."""
         at = self.places[np.frombuffer(value.encode("ascii"), np.uint8)]
-        return float(self.ratios[at[:-1], at[1:]].mean())
+        if self.ratios[at[:-1], at[1:]].mean() >= self.least_ratio:
+            return [(0, len(value))]
+        total = np.concatenate(([0.0], np.cumsum(self.gains[at[:-1], at[1:]])))
+        found, left = [], [(0, len(value))]
+        while left:
+            first, last = left.pop()
+            if last - first < LEAST_STRING:
+                continue
+            sums = total[first:last]
+            best = sums[LEAST_STRING - 1 :] - np.minimum.accumulate(sums[: 1 - LEAST_STRING])
+            k = int(best.argmax())
+            if best[k] < 0:
+                continue
+            start, end = first + int(sums[: k + 1].argmin()), first + k + LEAST_STRING
+            while start > first and value[start - 1] not in JOINTS:
+                start -= 1
+            while end < last and value[end] not in JOINTS:
+                end += 1
+            found.append((start, end))
+            left += [(first, start), (end, last)]
+        return found
 
     def spans(self, text: str | None) -> list[tuple[int, int, str]]:
         """``(start, end, kind)`` in code points by start, then by kind as in ``KINDS``.
 
-        A string that overlaps a fixed pattern's span is not listed a second time.
+        What the fixed patterns find is not listed a second time; the rest of its string is judged by itself.
         """
         text = text or ""
         found = []
@@ -107,14 +137,14 @@ class SecretFinder:
             found += [(*m.span(), 0) for m in ASSIGN_PATTERN.finditer(text) if len(m[2]) >= LEAST_ASSIGNED]
         if "AKIA" in text:
             found += [(*m.span(), 1) for m in ACCESS_PATTERN.finditer(text)]
-        strings = list(STRING_PATTERN.finditer(text))
-        if strings:  # a run of 32 hexadecimal digits lies in such a string
+        if STRING_PATTERN.search(text):  # a run of 32 hexadecimal digits lies in such a string
             found += [(*m.span(), 2) for m in HEX_PATTERN.finditer(text)]
-        fixed = list(found)
-        for m in strings:
-            start, end = m.span()
-            if not any(a < end and start < b for a, b, _ in fixed) and self.randomness(m[0]) >= self.least_ratio:
-                found.append((start, end, 3))
+            done, rest = 0, []
+            for start, end, _ in sorted(found):
+                rest += [text[done:start], " " * (end - max(start, done))]
+                done = max(done, end)
+            for m in STRING_PATTERN.finditer("".join([*rest, text[done:]])):
+                found += [(m.start() + a, m.start() + b, 3) for a, b in self.random_parts(m[0])]
         return [(a, b, KINDS[k]) for a, b, k in sorted(found, key=lambda s: (s[0], s[2]))]
 
     def redact(self, text: str | None) -> str | None:
