@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,3 +57,9 @@ def smallest_labels(left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
 def as_text(column) -> F.Column:
     """A text column with null read as the empty text."""
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))
+
+
+def lower_ascii(text: F.Column) -> F.Column:
+    """``text`` with only A-Z lower-cased."""
+    plain = F.octet_length(text) == F.char_length(text)  # all ASCII, which the quicker function can take
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termstream.llm import decontamination, licenses, mixing, quality, secret_scan, simhash, token_counts, url_rules, vectors
+from termstream.llm import decontamination, exact_copies, licenses, mixing, quality, secret_scan, simhash, token_counts, url_rules, vectors
+from termstream.llm.frames import lower_ascii
 from termstream.sources.tables import read_table
 
 #: Weights of the sources in code point order, repeating, and the mix's words against the corpus's.
@@ -100,3 +101,9 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "found.n_words", F.size("found.phrases").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
         F.array_max(starts).alias("last_word"), listed(base).alias("base_labels"), listed(F.concat(base, quoted)).alias("labels"),
         F.coalesce(F.array_max(F.transform("found.spans", lambda s: s["covered"])), F.lit(0.0)).alias("score"))
+
+
+def copied_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's exact copies, A-Z and a-z taken as equal, of which the one with the largest id stays."""
+    copies = exact_copies.exact_copies(read_table(spark, tables_dir, "documents"), lower_ascii(F.col("text")), largest=True)
+    return copies.withColumnsRenamed({"id": "doc_id", "digest": "text_sha256"})
