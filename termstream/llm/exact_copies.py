@@ -36,8 +36,8 @@ def first_of_each(batches):
             differs |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
         starts = np.concatenate([[0], 1 + np.flatnonzero(differs)])
         copies = np.add.reduceat(rows["copies"].to_numpy(), starts)
-        rows = rows.take(pa.array(starts))
-        rows = rows.set_column(rows.schema.get_field_index("copies"), "copies", pa.array(copies)).combine_chunks().to_batches()[0]
+        rows, at = rows.take(pa.array(starts)), rows.schema.get_field_index("copies")
+        rows = rows.set_column(at, rows.schema.field(at), pa.array(copies)).combine_chunks().to_batches()[0]
         if rows.num_rows > 1:
             yield rows.slice(0, rows.num_rows - 1)
         held = rows.slice(rows.num_rows - 1)  # the next batch may go on with it
