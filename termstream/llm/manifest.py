@@ -107,7 +107,7 @@ def build_manifest(rows: DataFrame, group: str, order: str, digest: str = "leaf"
         F.col("first").alias("tree"), F.col("root").alias("digest"), (F.col("position") - 1).alias("lo"), F.col("position").alias("hi"))
     numbered = saved(numbered.withColumns({"first": F.lit(0).cast("long"), "end": F.lit(groups.count()).cast("long")}))
     top = tree_levels(numbered, fan_out)
-    above = saved(with_paths(top, fan_out).crossJoin(F.broadcast(tree_roots(top).select("root"))))
+    above = saved(with_paths(top, fan_out).join(tree_roots(top), "first"))
     return with_paths(trees, fan_out).alias("low").join(small_side(above).alias("high"), F.col("low.first") == F.col("high.tree")).select(
         "low.row.*", F.col("high.digest").alias("subroot"), "high.root", F.concat("low.path", "high.path").alias("path"))
 

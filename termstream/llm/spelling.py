@@ -94,8 +94,8 @@ def number_tries(words: DataFrame, bits: int = 64) -> DataFrame:
 
         places = saved(words.select("rank", "word").mapInArrow(cut, PLACES))
         edges = places.selectExpr("stack(2, 'beginnings', beginning, shorter, before, 'endings', ending, rest, letter) as (trie, node, parent, letter)")
-        edge = F.struct("parent", "letter")
-        shared = edges.groupBy("trie", "node").agg(F.min(edge).alias("one"), F.max(edge).alias("other")).where("one != other")
+        ends = [f(c).alias(f"{f.__name__}_{c}") for c in ("parent", "letter") for f in (F.min, F.max)]
+        shared = edges.groupBy("trie", "node").agg(*ends).where("min_parent != max_parent or min_letter != max_letter")
         if shared.isEmpty():
             return places
 
