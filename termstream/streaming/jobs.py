@@ -7,8 +7,8 @@ failure never duplicates output; the checkpoint keeps offsets and operator state
 continue across restarts.
 
 Record positions repeat only when files of a folder topic overlap.  Jobs that add records up then
-drop the copies by position, which keeps each position in the state store; a Kafka source never
-repeats an offset, so there they leave that out.  Jobs that pass records through keep no state, and
+drop the copies and remember what they read as ranges of offsets (``positions``); a Kafka source
+never repeats an offset, so there they leave that out.  Jobs that pass records through keep no state, and
 copies are removed when their output is read.
 """
 
@@ -27,6 +27,7 @@ from termstream.operators.lexicon import keep_nouns
 from termstream.operators.nouns import topic_words
 from termstream.operators.records import POSITION, unreadable_messages, with_decoded
 from termstream.sources.sinks import batch_partition_writer, count_topic_writer
+from termstream.streaming.positions import unique_positions
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -56,15 +57,15 @@ def _start(df: DataFrame, mode: str, writer, checkpoint: str, trigger: dict | No
                 .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
-def unique_positions(records: DataFrame) -> DataFrame:
-    """Drop copies of a record position (streaming de-duplication)."""
-    return records.dropDuplicates(POSITION)
-
-
 # ---------------------------------------------------------------------------------------------
 # Running noun counts
 
 
+def start_updates(messages: DataFrame, writer, checkpoint: str, trigger: dict | None = None):
+    """Publish what changed in each micro-batch with ``writer``."""
+    return _start(messages, "update", writer, checkpoint, trigger)
+
+
 def noun_count_stream(records: DataFrame, stop_words: DataFrame, lexicon: DataFrame,
                       profile: str = "parsed", keys: list[str] | None = None,
                       dedupe: bool = True) -> DataFrame:
