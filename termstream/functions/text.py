@@ -43,6 +43,12 @@ def word_array(c: Column) -> Column:
     return F.regexp_extract_all(normalize_text(c), F.lit(WORD_PATTERN), 0)
 
 
+def spaced_words(c: Column) -> Column:
+    """``word_array`` with, for each word, whether nothing but spaces parts it from the next: ``(word, joined)``."""
+    gaps = F.slice(F.split(normalize_text(c), WORD_PATTERN, -1), 2, F.greatest(F.size(word_array(c)), F.lit(0)))
+    return F.zip_with(word_array(c), gaps, lambda word, gap: F.struct(word.alias("word"), gap.rlike(r"\A +\z").alias("joined")))
+
+
 def split_pieces(c: Column) -> Column:
     """Split on each single space, keeping empty pieces (the wire profile's split)."""
     return F.split(c, " ", -1)

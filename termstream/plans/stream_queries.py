@@ -16,6 +16,7 @@ from termstream.sources import tables as T
 from termstream.sources.topics import read_count_topic, read_topic
 from termstream.sources.workdirs import ensure_checkpoint_dir, new_run_dir
 from termstream.streaming import jobs as J
+from termstream.streaming import trending
 
 LEADERBOARD_K = 20
 
@@ -125,6 +126,13 @@ def named_entity_counts(spark: SparkSession, d: str) -> DataFrame:
     return J.current_entities(J.read_count_sink(spark, f"{run}/out"))
 
 
+def live_trending_nouns(spark: SparkSession, d: str) -> DataFrame:
+    """The nouns mentioned most of late, kept in a fixed number of counters."""
+    run = new_run_dir(spark, "trending")
+    _run(trending.start_trending(_topic_stream(spark, d), stops(spark, d), lexicon(spark, d), f"{run}/out", f"{run}/checkpoint"))
+    return trending.read_trending(spark, f"{run}/out")
+
+
 def live_comment_index(spark: SparkSession, d: str) -> DataFrame:
     """The whole chain: comments are published to their topics, nouns counted per topic, the counts
     published, and an index of current counts kept from the published counts alone.
@@ -146,7 +154,7 @@ def live_comment_index(spark: SparkSession, d: str) -> DataFrame:
     return J.read_latest_counts(spark, f"{run}/index", keys).select("topic", "word", "count")
 
 
-__all__ = ["recover_bad_messages", "named_entity_counts", "live_comment_index",
+__all__ = ["recover_bad_messages", "named_entity_counts", "live_comment_index", "live_trending_nouns",
            "noun_counts", "noun_counts_wire", "stream_topic_noun_counts", "noun_leaderboard",
            "stream_top_nouns", "message_tap", "stream_decode_quarantine", "stream_comment_upsert",
            "stream_latest_counts", "count_log_index"]

@@ -66,6 +66,11 @@ def start_updates(messages: DataFrame, writer, checkpoint: str, trigger: dict |
     return _start(messages, "update", writer, checkpoint, trigger)
 
 
+def start_batches(df: DataFrame, each, checkpoint: str, trigger: dict | None = None):
+    """Hand each micro-batch of new rows to ``each(batch, batch_id)``."""
+    return _start(df, "append", each, checkpoint, trigger)
+
+
 def noun_count_stream(records: DataFrame, stop_words: DataFrame, lexicon: DataFrame,
                       profile: str = "parsed", keys: list[str] | None = None,
                       dedupe: bool = True) -> DataFrame:

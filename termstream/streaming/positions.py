@@ -51,7 +51,8 @@ def first_seen(key, batches, state):
         first[np.unique(places, return_index=True)[1]] = True
         new = first & ~within(starts, ends, places)
         starts, ends = with_offsets(starts, ends, places[new])
-        yield batch[new].drop(columns=["state_row", "block", "place"])
+        if new.any():
+            yield batch[new].drop(columns=["state_row", "block", "place"])
     state.update((list(number), starts.tolist(), ends.tolist()))
 
 
