@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termstream.operators.counts import global_positions
@@ -12,10 +12,13 @@ from termstream.sources.workdirs import ensure_checkpoint_dir
 FIRST_SCORE = 1
 
 
-def channel_pairs(channels: Column) -> Column:
-    """All pairs ``(channel_a, channel_b)`` of a sorted array of channels."""
-    return F.flatten(F.transform(channels, lambda a, i: F.transform(
-        F.slice(channels, i + 2, F.size(channels)), lambda b: F.struct(a.alias("channel_a"), b.alias("channel_b")))))
+def channel_pairs(sets: DataFrame) -> DataFrame:
+    """A row ``(channel_a, channel_b)`` for each pair in the sorted arrays ``channels``, other columns kept.
+
+    The first channel gets a row and then each partner, so pairs never stand together in one row."""
+    others = [c for c in sets.columns if c != "channels"]
+    firsts = sets.select("*", F.posexplode("channels").alias("_i", "channel_a"))
+    return firsts.select(*others, "channel_a", F.explode(F.slice("channels", F.col("_i") + 2, F.size("channels"))).alias("channel_b"))
 
 
 def shared_items(items: DataFrame) -> DataFrame:
@@ -27,8 +30,7 @@ def shared_items(items: DataFrame) -> DataFrame:
     sets = (items.where("item is not null and channel is not null").groupBy("item")
             .agg(F.array_sort(F.collect_set("channel")).alias("channels"))
             .groupBy("channels").agg(F.count(F.lit(1)).alias("n")))
-    return (sets.select(F.explode(channel_pairs(F.col("channels"))).alias("p"), "n")
-            .groupBy("p.channel_a", "p.channel_b").agg(F.sum("n").alias("shared")))
+    return channel_pairs(sets).groupBy("channel_a", "channel_b").agg(F.sum("n").alias("shared"))
 
 
 def channel_overlap(current: DataFrame, nouns: DataFrame) -> DataFrame:
@@ -37,8 +39,7 @@ def channel_overlap(current: DataFrame, nouns: DataFrame) -> DataFrame:
     ``current`` holds current comments (``channel, author``), ``nouns`` rows ``(channel, word)``.
     An overlap is null when neither channel has any author, or any noun.
     """
-    pairs = (current.where("channel is not null").agg(F.array_sort(F.collect_set("channel")).alias("channels"))
-             .select(F.explode(channel_pairs(F.col("channels"))).alias("p")).select("p.*"))
+    pairs = channel_pairs(current.where("channel is not null").agg(F.array_sort(F.collect_set("channel")).alias("channels")))
     for name, items in (("author", current.select(F.col("author").alias("item"), "channel")),
                         ("noun", nouns.select(F.col("word").alias("item"), "channel"))):
         sizes = items.where("item is not null").groupBy("channel").agg(F.countDistinct("item").alias("size"))

@@ -196,20 +196,26 @@ def read_decoded(spark, folder: str) -> DataFrame:
     return spark.read.parquet(folder).select(*POSITION, "publish_ts", "status", "body").distinct()
 
 
+# Recovered comments are published to partitions of their own, numbered from here on.
+RECOVERED_PARTITIONS = 1_000_000
+
+
 def start_recovery(records: DataFrame, republished: str, quarantine: str, checkpoint: str, trigger: dict | None = None):
     """Publish comments that were sent without a valid envelope again, with one.
 
-    New messages go to the folder ``republished`` with the topic that they belong to and the position
-    and status of the record that they replace; records without a recoverable comment go to
-    ``quarantine``.  Only positions of unreadable records are remembered, so that none is published
-    twice, and a job started again on its checkpoint goes on with new records only.
+    New messages are records of the same topic, in a folder ``republished`` that counting jobs read besides the
+    topic's own.  They have positions of their own, so they count although the broken records were read:
+    the partition is ``RECOVERED_PARTITIONS`` higher.  Records without a recoverable comment go to ``quarantine``.
+    A job started again on its checkpoint goes on with new records only.
     """
     publish, keep = batch_partition_writer(republished), batch_partition_writer(quarantine)
+    own = (F.col("topic_partition") + RECOVERED_PARTITIONS).cast("int").alias("topic_partition")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         publish(batch.filter("body is not null").select(
-            *POSITION, "status", F.lit(None).cast("binary").alias("key"), encode_envelope(F.col("body")).alias("value")), batch_id)
+            F.lit(None).cast("binary").alias("key"), encode_envelope(F.col("body")).alias("value"), "topic", own, "topic_offset",
+            F.current_timestamp().alias("publish_ts"), F.lit(0).alias("ts_type"), "status"), batch_id)
         keep(batch.filter("body is null").select(*POSITION, "status"), batch_id)
         batch.unpersist()
 
@@ -217,9 +223,12 @@ def start_recovery(records: DataFrame, republished: str, quarantine: str, checkp
 
 
 def read_recovery(spark, republished: str, quarantine: str) -> DataFrame:
-    """``(*POSITION, status, body)`` of all unreadable records; ``body`` is read from the new envelopes."""
-    new = with_decoded(spark.read.parquet(republished).withColumnRenamed("status", "was")).select(*POSITION, F.col("was").alias("status"), "body")
-    return new.unionByName(spark.read.parquet(quarantine).select(*POSITION, "status"), allowMissingColumns=True)
+    """``(*POSITION, status, body)`` of all unreadable records at their old positions; ``body`` is read
+    from the new envelopes."""
+    new = with_decoded(spark.read.parquet(republished).withColumnRenamed("status", "was"))
+    old = (F.col("topic_partition") - RECOVERED_PARTITIONS).cast("int").alias("topic_partition")
+    return new.select("topic", old, "topic_offset", F.col("was").alias("status"), "body").unionByName(
+        spark.read.parquet(quarantine).select(*POSITION, "status"), allowMissingColumns=True)
 
 
 # ---------------------------------------------------------------------------------------------

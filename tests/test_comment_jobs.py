@@ -39,6 +39,32 @@ def test_recovery_publishes_each_bare_comment_once(spark):
     assert {r["topic_offset"]: (r["status"], r["body"]) for r in found} == expected and len(found) == len(expected)
 
 
+def test_recovered_comments_are_counted(spark):
+    """The counting job reads the topic and the recovered comments; a second recovery changes nothing."""
+    stops, lexicon = spark.createDataFrame([("a",)], "word string"), spark.createDataFrame([("goal", ["NOUN"])], "word string, pos_tags array<string>")
+    rows = [(json.dumps({"comment": "a goal"}).encode(), "t", 0, 1), (b"what a goal", "t", 0, 2), (b'"goal"', "t", 1, 2), (b"{goal", "t", 1, 3)]
+    counts = []
+
+    def recover_and_count(records, run):
+        def counted():
+            topics = [read_table_stream(spark, f"{run}/{folder}", records.schema).select(*records.columns) for folder in folders]
+            query = J.start_noun_counts(topics[0].unionByName(topics[-1]) if topics[1:] else topics[0], stops, lexicon,
+                                        f"{run}/out{len(counts)}", f"{run}/counting{len(counts)}")
+            query.awaitTermination()
+            counts.append({r["word"]: r["count"] for r in J.current_counts(J.read_count_sink(spark, f"{run}/out{len(counts)}")).collect()})
+
+        folders = ["topic"]
+        counted()
+        query = J.start_recovery(records, f"{run}/new", f"{run}/bad", f"{run}/checkpoint")
+        query.awaitTermination()
+        folders = ["topic", "new"]
+        counted()
+        return query
+
+    run_over(spark, [spark.createDataFrame(rows, RECORDS), spark.createDataFrame(rows, RECORDS)], recover_and_count)
+    assert [c["goal"] for c in counts] == [1, 3, 1, 3]
+
+
 def test_entities_are_whole_runs_of_names(spark):
     stops = spark.createDataFrame([("will",), ("the",)], "word string")
     lexicon = spark.createDataFrame([(w, ["PROPN"]) for w in ("ann", "lee", "o'hara", "will", "")] + [("lee", ["VERB"]), ("goal", ["NOUN"])],

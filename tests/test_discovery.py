@@ -209,7 +209,7 @@ def test_burst_query_by_two_states(spark, comments):
         calm, burst = (-(r * math.log(x) + (written - r) * math.log(1 - x)) for x in (p, q))
         costs, back = (0.0, math.inf), []
         for a, b in zip(calm, burst):
-            back.append((costs[1] < costs[0], costs[1] <= costs[0] + math.log(n)))
+            back.append((costs[1] < costs[0], costs[1] < costs[0] + math.log(n)))
             costs = min(costs) + a, min(costs[1], costs[0] + math.log(n)) + b
         on, states = costs[1] < costs[0], []
         for ways in reversed(back):
