@@ -67,11 +67,14 @@ class BenchmarkIndex:
         self.shingles: dict[int, Counter] = {}
         self.prints: dict[int, np.uint64] = {}
         self.tables: dict[int, dict] = defaultdict(lambda: defaultdict(list))
+        self.short: dict[str, list[tuple[list[str], int]]] = defaultdict(list)  # items without a shingle, by first word
         known = [np.empty(0, np.uint64)]
         bytes_near = [[v for v in range(256) if (v ^ b).bit_count() <= RADIUS // BLOCKS] for b in range(256)]
         for item, text in enumerate(texts):
             words = WORD.findall((text or "").lower())
             if len(words) < SHINGLE_WORDS:
+                if words:
+                    self.short[words[0]].append((words, item))
                 continue
             hashes = shingle_hashes(words)
             known.append(quick_hashes(words))
@@ -92,10 +95,23 @@ class BenchmarkIndex:
         bits = ((i, int(self.prints[i] ^ fingerprint).bit_count()) for i in found)
         return [(i, b) for i, b in bits if b <= RADIUS]
 
+    def short_matches(self, words: list[str]) -> list[tuple[int, int, int, int, float]]:
+        """The items of fewer than ``SHINGLE_WORDS`` words that stand word for word among ``words``."""
+        found = {}
+        for at in [k for k, word in enumerate(words) if word in self.short] if self.short else []:
+            for item_words, item in self.short[words[at]]:
+                if item not in found and words[at : at + len(item_words)] == item_words:
+                    found[item] = (item, at, len(item_words), 0, 1.0)
+        return list(found.values())
+
     def matches(self, text: str | None) -> list[tuple[int, int, int, int, float]]:
         """``(item, first word, words, differing bits, similarity)``: the best window of each item
         that the text holds, the earliest of equals."""
         words = WORD.findall((text or "").lower())
+        return sorted(self.short_matches(words) + self.long_matches(words))
+
+    def long_matches(self, words: list[str]) -> list[tuple[int, int, int, int, float]]:
+        """The best window of each item that has shingles."""
         if not self.tables or len(words) < SHINGLE_WORDS:
             return []
         quick = quick_hashes(words)
@@ -123,7 +139,7 @@ class BenchmarkIndex:
                         alike = both / (span + size - both)
                         if alike >= self.least and (item not in best or alike > best[item][4]):
                             best[item] = (item, at, span + SHINGLE_WORDS - 1, bits, alike)
-        return sorted(best.values())
+        return list(best.values())
 
     @staticmethod
     def runs(places: np.ndarray) -> list[np.ndarray]:
@@ -145,23 +161,20 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_
     document holds, with its most similar window.
 
     Words are runs of letters, digits and underscores without regard to case.  Items below five
-    words have no shingle and match nothing, as do null and empty texts.  Repeated documents each
-    have their rows; repeated items count once.
+    words have no shingle and match where their words stand exactly; null and empty texts match
+    nothing.  Repeated documents each have their rows; repeated items count once.
     """
-    id_type, item_type = (df.schema[c].dataType.simpleString() for df, c in ((docs, doc_id), (benchmark, item_id)))
-    columns = ("doc_id", "item_id", "first_word", "n_words", "bits", "similarity")
+    columns = ("item_id", "first_word", "n_words", "bits", "similarity")
+    item_type = benchmark.schema[item_id].dataType.simpleString()
 
     def scan(items: list[tuple]) -> DataFrame:
-        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        @F.pandas_udf(f"array<struct<item_id: {item_type}, first_word: long, n_words: long, bits: int, similarity: double>>")
+        def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             index = BenchmarkIndex([text for _, text in items], least)
-            for batch in batches:
-                found = [(at, items[m[0]][0], *m[1:]) for at, text in enumerate(batch["text"]) for m in index.matches(text)]
-                rows = pd.DataFrame(found, columns=columns)
-                rows["doc_id"] = batch["doc_id"].iloc[rows["doc_id"].astype(int)].to_numpy()
-                yield rows
-
-        read = docs.select(F.col(doc_id).alias("doc_id"), as_text(text_col).alias("text"))
-        return read.mapInPandas(search, f"doc_id {id_type}, item_id {item_type}, first_word long, n_words long, bits int, similarity double")
+            for texts in batches:
+                yield pd.Series([[dict(zip(columns, (items[m[0]][0], *m[1:]))) for m in index.matches(text)] for text in texts], dtype=object)
+
+        return docs.select(F.col(doc_id).alias("doc_id"), F.inline(search(as_text(text_col))))
 
     first, *rest = map(scan, item_blocks(benchmark, item_id, text_col))
     for part in rest:

@@ -63,19 +63,30 @@ def labelled_strings(docs: DataFrame, text_col: str = "text", rows: int = SAMPLE
         F.transform("words", lambda x: F.struct(F.upper(x).alias("value"), F.lit(False).alias("secret")))))).select("col.*")
 
 
+def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How often each pair of ``CHARACTERS`` stands side by side, in strings that are secrets and in others."""
+    place = np.full(256, -1)
+    place[[ord(c) for c in CHARACTERS]] = np.arange(len(CHARACTERS))
+    for batch in batches:
+        for secret, values in batch.groupby("secret")["value"]:
+            at = place[np.frombuffer("\n".join(values).encode("utf-8", "surrogatepass"), np.uint8)]
+            known = (at[:-1] >= 0) & (at[1:] >= 0)
+            n = np.bincount(at[:-1][known] * len(CHARACTERS) + at[1:][known])
+            pairs = np.flatnonzero(n)
+            yield pd.DataFrame({"secret": secret, "pair": pairs, "n": n[pairs]})
+
+
 def random_pair_ratios(samples: DataFrame) -> np.ndarray:
     """The log-likelihood ratio of random to ordinary for each pair of characters.
 
-    Character pairs are counted in Spark, so only one count per pair reaches the driver.
+    Pairs are counted in one pass over the strings, and only one count per pair reaches the driver.
     Generated keys are added to the samples of secrets; every pair starts at half a count.
     """
-    pairs = samples.where(F.length("value") > 1).select("secret", F.explode(F.transform(
-        F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.col("value").substr(i, F.lit(2)))).alias("pair"))
     place = {c: k for k, c in enumerate(CHARACTERS)}
     counts = np.full((2, len(CHARACTERS), len(CHARACTERS)), 0.5)
-    for secret, pair, n in pairs.groupBy("secret", "pair").count().collect():
-        if pair[0] in place and pair[1] in place:
-            counts[int(secret), place[pair[0]], place[pair[1]]] += n
+    pairs = samples.where("value is not null and secret is not null").mapInPandas(count_pairs, "secret boolean, pair long, n long")
+    for secret, pair, n in pairs.groupBy("secret", "pair").agg(F.sum("n")).collect():
+        counts[int(secret)].flat[pair] += n
     rng = random.Random(11)
     for alphabet in KEY_ALPHABETS:
         for _ in range(KEYS_PER_ALPHABET):

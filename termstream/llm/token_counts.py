@@ -89,14 +89,11 @@ class TokenCounter:
 def count_tokens(docs: DataFrame, scores: dict[str, float], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, n_words, n_tokens)`` per row; null and empty texts have no tokens."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("n_words long, n_tokens long")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         counter = TokenCounter(scores)
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at : at + 256]
-                found = pd.DataFrame(counter.count(part["text"].tolist()), columns=["n_words", "n_tokens"], dtype="int64")
-                yield found.assign(id=part["id"].to_numpy())[["id", "n_words", "n_tokens"]]
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    read = docs.select(F.col(id_col).alias("id"), as_text(text_col).alias("text"))
-    return read.mapInPandas(count, f"id {kind}, n_words long, n_tokens long")
+        for texts in batches:
+            found = [pair for at in range(0, len(texts), 256) for pair in counter.count(texts.iloc[at : at + 256].tolist())]
+            yield pd.DataFrame(found, columns=["n_words", "n_tokens"], dtype="int64")
+
+    return docs.select(F.col(id_col).alias("id"), count(as_text(text_col)).alias("found")).select("id", "found.*")
