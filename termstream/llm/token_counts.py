@@ -86,12 +86,24 @@ class TokenCounter:
         return [(len(words), sum(map(self.counts.__getitem__, words))) for words in split]
 
 
+#: The counter of this Python worker, with its vocabulary, so that tasks that follow one another learn each word once.
+WORKER_COUNTER: dict[int, TokenCounter] = {}
+
+
+def worker_counter(scores: dict[str, float]) -> TokenCounter:
+    vocabulary = hash(frozenset(scores.items()))
+    if vocabulary not in WORKER_COUNTER:
+        WORKER_COUNTER.clear()
+        WORKER_COUNTER[vocabulary] = TokenCounter(scores)
+    return WORKER_COUNTER[vocabulary]
+
+
 def count_tokens(docs: DataFrame, scores: dict[str, float], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, n_words, n_tokens)`` per row; null and empty texts have no tokens."""
 
     @F.pandas_udf("n_words long, n_tokens long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        counter = TokenCounter(scores)
+        counter = worker_counter(scores)
         for texts in batches:
             found = [pair for at in range(0, len(texts), 256) for pair in counter.count(texts.iloc[at : at + 256].tolist())]
             yield pd.DataFrame(found, columns=["n_words", "n_tokens"], dtype="int64")
