@@ -42,9 +42,10 @@ class TokenCounter:
 
     def __init__(self, scores: dict[str, float]):
         self.scores = scores
-        self.longest = max(map(len, scores), default=1)
         self.byte_score = min(scores.values(), default=0.0) - 10.0
         self.counts: dict[str, int] = {}
+        # What pieces end in: once the letters before a place are none of these, no longer piece ends there.
+        self.endings = {piece[k:] for piece in scores for k in range(len(piece))}
 
     def learn(self, words: set[str]) -> None:
         """Count new words, in trie order.
@@ -53,7 +54,7 @@ class TokenCounter:
         pieces; a word keeps both for the prefix that it shares with the word before it.
         """
         before, best, tokens = "", [0.0], [0]
-        get, longest = self.scores.get, self.longest
+        get, endings = self.scores.get, self.endings
         for word in sorted(words):
             path = WORD_START + word
             shared = 0
@@ -65,7 +66,10 @@ class TokenCounter:
             for end in range(shared + 1, len(path) + 1):
                 n_bytes = len(path[end - 1].encode("utf-8", "surrogatepass"))
                 top, count = best[end - 1] + n_bytes * self.byte_score, tokens[end - 1] + n_bytes
-                for start in range(max(0, end - longest), end):
+                first = end - 1
+                while first >= 0 and path[first:end] in endings:
+                    first -= 1
+                for start in range(first + 1, end):
                     score = get(path[start:end])
                     if score is not None and best[start] + score > top:
                         top, count = best[start] + score, tokens[start] + 1
