@@ -59,3 +59,11 @@ def test_mix_sizes_and_quality_columns(spark):
     scored = Q.quality_scores(spark, data_dir("odd"))
     assert scored.count() == len(sizes)
     assert scored.where("score is null or score < 0 or score > 1 or predicted != cast(score >= 0.3 as int)").count() == 0
+
+
+def test_copied_documents(spark):
+    texts = documents()[["doc_id", "text"]].assign(text=lambda d: d["text"].map(lambda t: lower_ascii(None if pd.isna(t) else t)))
+    groups = texts.groupby("text")["doc_id"].agg(["max", "size"])
+    want = [(int(doc), int(groups.at[text, "max"]), int(groups.at[text, "size"]), bool(doc == groups.at[text, "max"]), hashlib.sha256(text.encode()).hexdigest())
+            for doc, text in texts.itertuples(index=False)]
+    assert rows(map(tuple, Q.copied_documents(spark, data_dir("odd")).collect())) == rows(want)
