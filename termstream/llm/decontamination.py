@@ -119,7 +119,8 @@ class BenchmarkIndex:
         if np.count_nonzero(held) < self.least * self.smallest:
             return []
         places = np.flatnonzero(held)
-        held[places] = np.isin(quick[places], self.known)
+        known_at = np.minimum(np.searchsorted(self.known, quick[places]), len(self.known) - 1)
+        held[places] = self.known[known_at] == quick[places]
         sums = np.concatenate([[0], np.cumsum(held)])
         best: dict[int, tuple] = {}
         for size in self.tables:
