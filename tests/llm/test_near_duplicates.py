@@ -90,3 +90,32 @@ def test_many_shards_and_cut_shards_count_each_pair_once(spark, monkeypatch):
     near = units @ units.T >= 0.95
     got = vectors.near_vectors(spark.createDataFrame([(k, r.tolist()) for k, r in enumerate(rows)], "vec_id long, embedding array<double>"))
     assert {r[0]: r[1] for r in got.collect()} == {k: int(near[k].sum()) - 1 for k in range(800)}
+
+
+def close_partners(rng, rows: int, size: int, cosine: float) -> np.ndarray:
+    """Random unit vectors, followed by one at exactly ``cosine`` to each of them."""
+    first, other = rng.normal(size=(2, rows, size))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    other -= (other * first).sum(axis=1, keepdims=True) * first
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    return np.concatenate([first, cosine * first + np.sqrt(1 - cosine**2) * other])
+
+
+@pytest.mark.parametrize("size", [1, 7, 64, 512])
+def test_estimated_cosines_are_unbiased_and_within_their_margin(size):
+    rows = close_partners(np.random.default_rng(size), 4000, size, 0.95) if size > 1 else np.ones((8000, 1))
+    codes, kept, step = vectors.pack_codes(rows)
+    assert codes.shape[1] == (size + 1) // 2
+    steps = vectors.read_codes(codes, size)
+    estimate = (np.sign(steps[:4000]) * steps[4000:]).sum(axis=1) / np.sqrt(size) * step[4000:] / kept[:4000]
+    assert (estimate < 0.95 - vectors.estimate_margin(kept, step, size, 0.95)[:4000]).sum() <= 2
+    if size >= 64:
+        assert abs(estimate.mean() - 0.95) < 0.005
+
+
+def test_pairs_at_the_threshold_are_found_over_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "SHARD_ROWS", 256)
+    rows = close_partners(np.random.default_rng(8), 2000, 64, 0.9505)
+    table = spark.createDataFrame([(k, r.tolist()) for k, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {r["id"]: r["component_id"] for r in vectors.near_vectors(table).collect()}
+    assert sum(found[k + 2000] == k for k in range(2000)) >= 1998
