@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termstream.llm.frames import as_text, bounded_sample, free_name, saved, smallest_labels
+from termstream.llm.frames import as_text, bounded_sample, free_name, saved, small_side, smallest_labels
 from termstream.operators.graph import connected_components
 
 HASH_SEED = 42
@@ -32,6 +32,11 @@ HALVES = (np.uint64(0x00000000FFFFFFFF), np.uint64(0xFFFFFFFF00000000))
 #: Fingerprints that the shards' trees are fitted on, and the fingerprints meant for one shard.
 TREE_SAMPLE = 1 << 16
 SHARD_ROWS = 4096
+#: The most fingerprints that one task links, and those that a larger shard's next cut is chosen by.
+TASK_ROWS = 1 << 17
+CUT_SAMPLE = 4096
+#: The share of a shard that the larger side of such a cut may keep.
+SIDE_SHARE = 0.9
 #: Points compared with one another directly at the bottom of a shard's own tree.
 BLOCK_ROWS = 1024
 PIVOTS_TRIED = 6
@@ -147,11 +152,48 @@ def near_points(points: np.ndarray, max_bits: int) -> np.ndarray:
     return smallest_labels(np.concatenate(left), np.concatenate(right), len(points))
 
 
+def split_large(placed: DataFrame, max_bits: int) -> DataFrame:
+    """``placed`` (``half, shard, fingerprint``) with every shard of over ``TASK_ROWS`` rows cut in two,
+    again and again, so that the trees grow with the table.
+
+    Each cut is chosen on a sample of its shard.  When the shard's half of the bits can't separate its
+    fingerprints, all bits are tried; what no pivot separates stays together.
+    """
+    every = ~np.uint64(0)
+
+    def choose(sample: pd.DataFrame) -> pd.DataFrame:
+        points, half = sample["fingerprint"].to_numpy(np.int64).view(np.uint64), int(sample["half"].iloc[0])
+        for mask, reach in ((HALVES[half], max_bits // len(HALVES)), (every, max_bits)):
+            found = best_cut(points, reach, mask, np.random.default_rng(len(points)))
+            if found:
+                far = distance(points, found[0], mask)
+                if max((far <= found[1]).mean(), (far > found[1] - reach).mean()) <= SIDE_SHARE:
+                    return pd.DataFrame({"half": [half], "shard": sample["shard"].iloc[:1].to_numpy(), "pivot": [found[0].astype(np.int64)],
+                                         "cut": found[1], "reach": reach, "mask": [mask.astype(np.int64)]})
+        return pd.DataFrame({"half": [], "shard": [], "pivot": [], "cut": [], "reach": [], "mask": []}, dtype=np.int64)
+
+    far = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("pivot")).bitwiseAND(F.col("mask")))
+    inner, outer = F.when(far <= F.col("cut"), 1), F.when(far > F.col("cut") - F.col("reach"), 2)
+    sides = F.when(F.col("pivot").isNull(), F.array(F.lit(0))).otherwise(F.array_compact(F.array(inner, outer)))
+    child = F.when(F.col("side") == 0, F.col("shard")).otherwise(F.xxhash64("shard", "side"))
+    while True:
+        large = saved(placed.groupBy("half", "shard").count().where(F.col("count") > TASK_ROWS))
+        drawn = placed.join(small_side(large), ["half", "shard"]).where(F.rand(7) * F.col("count") < CUT_SAMPLE)
+        cuts = large if large.isEmpty() else saved(drawn.groupBy("half", "shard").applyInPandas(
+            choose, "half int, shard long, pivot long, cut int, reach int, mask long"))
+        if cuts.isEmpty():
+            return placed
+        placed = saved(placed.join(small_side(cuts), ["half", "shard"], "left")
+                       .select("half", "shard", "fingerprint", F.explode(sides).alias("side"))
+                       .select("half", child.alias("shard"), "fingerprint"))
+
+
 def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     """``(a, b)`` links that join exactly the fingerprints which chains of near ones join.
 
-    ``distinct`` holds each fingerprint once.  The trees are fitted on a bounded sample and every
-    fingerprint is placed with them; no pairs are listed, only links to the smallest of a group.
+    ``distinct`` holds each fingerprint once.  The upper trees are fitted on a bounded sample, every
+    fingerprint is placed with them, and shards that are still large are divided further.  No pairs
+    are listed, only links to the smallest of a group.
     """
     reach = max_bits // len(HALVES)
     total = distinct.count()
@@ -164,16 +206,16 @@ def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
             points = batch["fingerprint"].to_numpy(np.int64).view(np.uint64)
             for half, (tree, mask) in enumerate(zip(trees, HALVES)):
                 for leaf, rows in shards_of(points, tree, reach, mask):
-                    yield pd.DataFrame({"shard": leaf * len(HALVES) + half, "fingerprint": points[rows].view(np.int64)})
+                    yield pd.DataFrame({"half": half, "shard": leaf, "fingerprint": points[rows].view(np.int64)})
 
     def link(shard: pd.DataFrame) -> pd.DataFrame:
-        points = np.sort(shard["fingerprint"].to_numpy(np.int64)).view(np.uint64)
+        points = np.unique(shard["fingerprint"].to_numpy(np.int64)).view(np.uint64)
         to = near_points(points, max_bits)
         far = np.flatnonzero(to != np.arange(len(to)))
         return pd.DataFrame({"a": points[far].view(np.int64), "b": points[to[far]].view(np.int64)})
 
-    placed = distinct.mapInPandas(place, "shard long, fingerprint long")
-    return placed.groupBy("shard").applyInPandas(link, "a long, b long")
+    placed = split_large(saved(distinct.mapInPandas(place, "half int, shard long, fingerprint long")), max_bits)
+    return placed.groupBy("half", "shard").applyInPandas(link, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,

@@ -47,6 +47,31 @@ def test_shards_hold_every_near_pair(spread):
     assert not (near & ~together).any()
 
 
+def test_large_shards_are_divided_and_keep_every_link(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    points = rng.integers(0, 2**63, 3000, dtype=np.uint64)
+    flipped = points ^ (np.uint64(1) << rng.integers(0, 64, 3000, dtype=np.uint64)) ^ (np.uint64(1) << rng.integers(0, 64, 3000, dtype=np.uint64))
+    same_half = rng.integers(0, 2**31, 1500, dtype=np.uint64) << np.uint64(32)  # one half can't separate these
+    points = np.unique(np.concatenate([points, flipped, same_half]))
+    for name, value in {"SHARD_ROWS": 1 << 20, "TASK_ROWS": 900}.items():
+        monkeypatch.setattr(simhash, name, value)
+    sizes, divide = [], simhash.split_large
+
+    def watched(placed, max_bits):
+        divided = divide(placed, max_bits)
+        sizes.extend(r["count"] for r in divided.groupBy("half", "shard").count().collect())
+        return divided
+
+    monkeypatch.setattr(simhash, "split_large", watched)
+    table = spark.createDataFrame([(int(p),) for p in points.view(np.int64)], "fingerprint long")
+    links = simhash.fingerprint_links(table, 3).collect()
+    assert len(sizes) > 10 and max(sizes) <= 900
+    place = {int(p): k for k, p in enumerate(points.view(np.int64))}
+    found = smallest_labels(np.array([place[r["a"]] for r in links]), np.array([place[r["b"]] for r in links]), len(points))
+    near = np.bitwise_count(points[:, None] ^ points[None, :]) <= 3
+    assert np.array_equal(found, components(near))
+
+
 def test_groups_of_odd_documents(spark):
     base = " ".join(f"w{k}" for k in range(400))
     texts = [base, base + " end", base, None, "", "one", "ONE", "other words here", base.upper(), None]
