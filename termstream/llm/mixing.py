@@ -83,8 +83,10 @@ def mix_plan(sizes: DataFrame, weights: tuple[float, ...], share: float, max_epo
         cut.select("source", (F.shiftleft("cut_part", 63 - DRAW_PARTS_BITS) - 1).alias("draw"),
                    F.abs(F.col("before") - F.col("rest")).alias("off")))
     limits = stops.groupBy("source").agg(F.min_by("draw", F.struct("off", "draw")).alias("last_draw"))
+    # Without a rest nothing more is drawn, not even texts without words.
+    last_draw = F.when((F.col("rest") > 0) & F.col("last_draw").isNotNull(), F.col("last_draw")).otherwise(-1)
     return saved(same_source(planned, limits, "left").select(
-        "source", "source_size", "target", F.col("passes").cast("int"), F.coalesce("last_draw", F.lit(-1)).alias("last_draw")))
+        "source", "source_size", "target", F.col("passes").cast("int"), last_draw.alias("last_draw")))
 
 
 def same_source(left: DataFrame, sources: DataFrame, how: str = "inner") -> DataFrame:

@@ -93,6 +93,36 @@ def test_mix_comes_near_its_targets(spark):
     assert whole.columns == [*docs.columns, "epoch"] and whole.count() == sum(r["copies"] for r in mixed)
 
 
+def plain_targets(sizes: dict, weights: dict, budget: float, most: float) -> dict:
+    """Shares by weight; sources above their cap are held there and the others share the rest."""
+    held = {}
+    while True:
+        free = {k: w for k, w in weights.items() if k not in held}
+        rest = budget - sum(held.values())
+        shares = {k: rest * w / sum(free.values()) for k, w in free.items()}
+        over = {k: most * sizes[k] for k in free if shares[k] > most * sizes[k]}
+        if not over:
+            return held | shares
+        held |= over
+
+
+def test_mix_against_plain_water_filling(spark):
+    rng = random.Random(4)
+    rows = [(k, "w " * rng.choice([0, 1, 7, 30]), "en", rng.choice("abbbbcccccccd"), 0) for k in range(600)]
+    docs, cycle = spark.createDataFrame(rows, DOCS), (5.0, 2.0, 1.0)
+    sizes = {s: sum(len(r[1].split()) for r in rows if r[3] == s) for s in "abcd"}
+    targets = plain_targets(sizes, dict(zip("abcd", (5.0, 2.0, 1.0, 5.0))), 1.5 * sum(sizes.values()), 2.0)
+    assert targets["a"] == 2 * sizes["a"] and targets["c"] < 2 * sizes["c"]
+    source = {r[0]: r[3] for r in rows}
+    taken = dict.fromkeys(sizes, 0)
+    for r in mixing.document_mix(docs, cycle, 1.5).collect():
+        assert r["target"] == pytest.approx(targets[source[r["id"]]])
+        assert r["copies"] <= 2  # texts without words included
+        taken[source[r["id"]]] += r["size"] * r["copies"]
+    assert all(abs(taken[s] - targets[s]) <= 30 for s in sizes)
+    assert {r["epoch"] for r in mixing.mix(docs, cycle, 1.5).select("epoch").distinct().collect()} == {1, 2}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert mixing.mix(docs, (1.0,), 1.5).count() == mixing.document_mix(docs, (1.0,), 1.5).count() == 0
