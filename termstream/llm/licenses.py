@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from termstream.llm.frames import as_text
@@ -154,6 +155,17 @@ class LicenseAutomaton:
         return {"n_words": len(words), "phrases": [{"first_word": a, "label": k} for a, k in named], "spans": spans}
 
 
+def read_license_texts(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """``(label, text)`` of each file in ``folder``, for ``license_scan``; ``gpl-3.0.txt`` has the label ``gpl-3.0``.
+
+    Every worker builds an automaton of all these texts, at about 1 KB a word, so this is meant for
+    the full texts of some dozens of licences.  Files without words are left out.
+    """
+    label = F.regexp_replace(F.element_at(F.split("path", "/"), -1), r"\.[^.]*$", "")
+    files = spark.read.format("binaryFile").load(folder).select(label.alias("label"), F.decode("content", "UTF-8").alias("text"))
+    return sorted((r["label"], r["text"]) for r in files.collect() if license_words(r["text"]))
+
+
 SCAN_TYPE = ("struct<n_words: long, phrases: array<struct<first_word: long, label: string>>, "
              "spans: array<struct<label: string, first_word: long, last_word: long, covered: double>>>")
 
