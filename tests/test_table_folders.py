@@ -52,6 +52,7 @@ def folders(tmp_path_factory):
 QUERIES = [
     SQ.count_log_index,
     SQ.message_tap,
+    SQ.live_trending_nouns,
 ]
 
 
