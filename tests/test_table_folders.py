@@ -53,6 +53,7 @@ QUERIES = [
     SQ.count_log_index,
     SQ.message_tap,
     SQ.live_trending_nouns,
+    SQ.noun_counts,
 ]
 
 
