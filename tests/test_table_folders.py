@@ -54,6 +54,7 @@ QUERIES = [
     SQ.message_tap,
     SQ.live_trending_nouns,
     SQ.noun_counts,
+    SQ.named_entity_counts,
 ]
 
 
