@@ -55,6 +55,7 @@ QUERIES = [
     SQ.live_trending_nouns,
     SQ.noun_counts,
     SQ.named_entity_counts,
+    SQ.noun_counts_wire,
 ]
 
 
