@@ -56,6 +56,7 @@ QUERIES = [
     SQ.noun_counts,
     SQ.named_entity_counts,
     SQ.noun_counts_wire,
+    SQ.noun_leaderboard,
 ]
 
 
