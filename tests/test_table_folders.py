@@ -57,6 +57,7 @@ QUERIES = [
     SQ.named_entity_counts,
     SQ.noun_counts_wire,
     SQ.noun_leaderboard,
+    SQ.stream_comment_upsert,
 ]
 
 
