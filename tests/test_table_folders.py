@@ -58,6 +58,7 @@ QUERIES = [
     SQ.noun_counts_wire,
     SQ.noun_leaderboard,
     SQ.stream_comment_upsert,
+    SQ.recover_bad_messages,
 ]
 
 
