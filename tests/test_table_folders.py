@@ -59,6 +59,7 @@ QUERIES = [
     SQ.noun_leaderboard,
     SQ.stream_comment_upsert,
     SQ.recover_bad_messages,
+    SQ.stream_decode_quarantine,
 ]
 
 
