@@ -60,6 +60,7 @@ QUERIES = [
     SQ.stream_comment_upsert,
     SQ.recover_bad_messages,
     SQ.stream_decode_quarantine,
+    SQ.stream_latest_counts,
 ]
 
 
