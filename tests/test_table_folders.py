@@ -61,6 +61,7 @@ QUERIES = [
     SQ.recover_bad_messages,
     SQ.stream_decode_quarantine,
     SQ.stream_latest_counts,
+    SQ.stream_topic_noun_counts,
 ]
 
 
