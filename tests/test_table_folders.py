@@ -62,6 +62,7 @@ QUERIES = [
     SQ.stream_decode_quarantine,
     SQ.stream_latest_counts,
     SQ.stream_topic_noun_counts,
+    SQ.stream_top_nouns,
 ]
 
 
