@@ -152,3 +152,15 @@ def test_replies_in_a_circle_have_a_root(spark):
     links = [(1, None), (2, 1), (3, 2), (10, 12), (11, 10), (12, 11), (9, 12), (14, 9), (20, 99), (30, 30)]
     roots = {r[0]: r[1] for r in thread_roots(spark.createDataFrame(links, "comment_id long, parent_id long")).collect()}
     assert roots == {1: 1, 2: 1, 3: 1, 10: 10, 11: 10, 12: 10, 9: 10, 14: 10, 20: 20, 30: 30}
+
+
+def test_wire_pieces_are_cleaned_as_a_whole_text(spark):
+    """Cleaning each piece by itself would run once for every word; made-up messages."""
+    texts = ['{"comment": "The GOAL,  the"}', "ΟΣ Keeper\tsaves İn 2-1", " "]
+    records = spark.createDataFrame([("a", 0, k, bytearray(t.encode())) for k, t in enumerate(texts)],
+                                    "topic string, topic_partition int, topic_offset long, value binary")
+    pieces = topic_words(records, spark.createDataFrame([("the",)], "word string"), profile="wire")
+    assert sorted((r["topic_offset"], r["piece"], r["word"]) for r in pieces.collect()) == [
+        (0, 1, "the"), (0, 2, "goal"), (0, 4, "the"), (1, 1, "keeper\tsaves"), (1, 2, "in"), (1, 3, "21")]
+    above_split = pieces._jdf.queryExecution().optimizedPlan().toString().split("Generate")[0]
+    assert "regexp_replace" not in above_split
