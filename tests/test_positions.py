@@ -1,13 +1,16 @@
 """Positions remembered as ranges: overlapping files, restarts, and the size of the state."""
 
+import subprocess
+import sys
 import tempfile
 
 import numpy as np
+from pyspark import cloudpickle
 
 from termstream.operators.records import OFFSET_BLOCK
 from termstream.sources.tables import read_table_stream
 from termstream.streaming import jobs as J
-from termstream.streaming.positions import read_positions, unique_positions, with_offsets, within
+from termstream.streaming.positions import first_seen, read_positions, unique_positions, with_offsets, within
 
 SCHEMA = "topic string, topic_partition int, topic_offset long, value binary"
 
@@ -45,3 +48,9 @@ def test_state_grows_with_gaps_not_records(spark):
     assert len(got) == len(set(got)) and set(got) == {row for rows in files for row in rows}
     ranges = read_positions(spark, f"{run}/checkpoint").where("block like '[\"t\",_0%' or block like '[\"t\",_1%'")
     assert sorted((r.start, r.end) for r in ranges.collect()) == [(0, 60), (0, 90), (95, 120), (OFFSET_BLOCK - 50, OFFSET_BLOCK)]
+
+
+def test_workers_need_not_have_the_package():
+    """The state function loads in a Python process that can't import this library."""
+    load = "import sys; from pyspark import cloudpickle; cloudpickle.loads(sys.stdin.buffer.read()); assert 'termstream' not in sys.modules"
+    subprocess.run([sys.executable, "-I", "-c", load], input=cloudpickle.dumps(first_seen), check=True)
