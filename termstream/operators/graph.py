@@ -90,10 +90,10 @@ def textrank(edges: DataFrame, weight: str = "comments", damping: float = DAMPIN
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    w = F.col(weight).cast("double")
-    und = (edges.select(F.col("word_a").alias("u"), F.col("word_b").alias("v"), w.alias("w"))
-           .unionByName(edges.select(F.col("word_b").alias("u"), F.col("word_a").alias("v"), w.alias("w"))))
-    out_w = und.groupBy("u").agg(F.sum("w").alias("_W"))
+    # Kept, as every step below reads the pairs from both sides and finding them is the costly part.
+    edges = edges.select("word_a", "word_b", F.col(weight).cast("double").alias("w")).checkpoint()
+    und = edges.toDF("u", "v", "w").unionByName(edges.toDF("v", "u", "w"))
+    out_w = und.groupBy("u").agg(F.sum("w").alias("_W")).checkpoint()
     norm = und.join(out_w, "u").select("u", "v", (F.col("w") / F.col("_W")).alias("p")).checkpoint()
     n = out_w.count()
     if n == 0:

@@ -200,3 +200,16 @@ def test_similar_terms_brute_force(spark):
     for q in ["w00", "w31"]:
         sims = sorted(((-float(unit[q] @ unit[o]), o) for o in unit if o != q))[:3]
         assert [o for _, o in sorted(got[q])] == [o for _, o in sims]
+
+
+def test_textrank_finds_the_pairs_once(spark):
+    rows = spark.sparkContext.accumulator(0)
+
+    def passed(batches):
+        for batch in batches:
+            rows.add(len(batch))
+            yield batch
+
+    edges = _edges(spark, [("coach", "goal", 2), ("goal", "keeper", 3), ("coach", "keeper", 4)])
+    assert textrank(edges.mapInPandas(passed, edges.schema)).count() == 3
+    assert rows.value == 3
