@@ -81,3 +81,8 @@ def test_repaired_words(spark):
         ("r1", "café"): (5, 2), ("r1", "trelé"): (1, 1), ("r2", "café"): (7, 1), ("r1", "don't"): (1, 1), ("r1", "goal"): (4, 1),
         ("r1", "ufaced"): (1, 1), ("r1", "u0041bc"): (1, 1), ("r1", "ud83dude00"): (1, 1), ("r1", "ué"): (1, 1), ("r1", "u00E9"): (1, 1),
         ("r1", "u0020é"): (1, 1), ("r1", "😀"): (1, 1), ("r1", "u00e"): (1, 1)}
+
+
+def test_growth_sorts_its_rows_without_grouping_them_first(spark):
+    plan = L.count_growth(L.valid_counts(_log(spark, ROWS)))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan and "Aggregate" not in plan
