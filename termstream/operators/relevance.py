@@ -64,11 +64,13 @@ def search_comments(tokens: DataFrame, current: DataFrame, words: list[str]) ->
             .select("comment_id", "channel", "ts", F.col("hits").cast("long").alias("hits"), "body"))
 
 
-def term_comment_index(tokens: DataFrame, current: DataFrame) -> DataFrame:
-    """Inverted index ``(word, comment_id, hits, first_pos, channel, ts)``."""
-    post = tokens.groupBy("word", "comment_id").agg(
-        F.count(F.lit(1)).cast("int").alias("hits"), F.min("pos").cast("int").alias("first_pos"))
-    return post.join(current.select("comment_id", "channel", "ts"), "comment_id").select(
+def term_comment_index(tokens: DataFrame) -> DataFrame:
+    """Inverted index ``(word, comment_id, hits, first_pos, channel, ts)``.
+
+    ``tokens`` carry the ``channel`` and ``ts`` of their comment, so postings need no join with the comments.
+    """
+    return tokens.groupBy("word", "comment_id", "channel", "ts").agg(
+        F.count(F.lit(1)).cast("int").alias("hits"), F.min("pos").cast("int").alias("first_pos")).select(
         "word", "comment_id", "hits", "first_pos", "channel", "ts")
 
 

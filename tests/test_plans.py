@@ -64,3 +64,8 @@ def test_table_writers(spark):
     # Clustered by word: each file holds a contiguous, non-overlapping range of words.
     ranges = sorted(back.groupBy(F.input_file_name()).agg(F.min("word"), F.max("word")).collect(), key=lambda r: r[1])
     assert all(a[2] < b[1] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_term_index_reads_the_comments_once(spark):
+    plan = CQ.term_comment_index(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [comment_id") == 1
