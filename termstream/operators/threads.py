@@ -63,6 +63,7 @@ def thread_overview(current: DataFrame, nouns: DataFrame) -> DataFrame:
         F.max(F.when(F.col("comment_id") == F.col("root_id"), F.col("channel"))).alias("channel"),
         F.count(F.lit(1)).alias("comments"), F.countDistinct("author").alias("authors"), F.max("depth").alias("depth"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    mentions = nouns.join(places, "comment_id").groupBy("root_id", "word").agg(F.sum("count").alias("count"))
+    # Spark takes words cut from texts for far fewer than they are and would send them whole to every task.
+    mentions = nouns.hint("merge").join(places, "comment_id").groupBy("root_id", "word").agg(F.sum("count").alias("count"))
     top = mentions.groupBy("root_id").agg(F.min_by("word", F.struct(-F.col("count"), F.col("word"))).alias("top_noun"))
     return threads.join(top, "root_id", "left")

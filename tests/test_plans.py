@@ -1,6 +1,7 @@
 """Plan checks: the default noun count stays in the JVM, filters and columns reach the scan."""
 
 import datetime as dt
+import re
 
 from termstream.operators.comments import select_comments
 from termstream.plans import comment_queries as CQ
@@ -69,3 +70,9 @@ def test_table_writers(spark):
 def test_term_index_reads_the_comments_once(spark):
     plan = CQ.term_comment_index(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [comment_id") == 1
+
+
+def test_thread_mentions_are_not_counted_by_comment_first(spark):
+    plan = CQ.thread_overview(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[root_id#\d+L, word#", plan) and not re.search(r"Aggregate \[comment_id#\d+L, word#", plan)
+    assert "leftHint=(strategy=merge)" in plan  # words are never sent whole to every task
