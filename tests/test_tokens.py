@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from termstream.functions.envelope import decode_envelope_columns, encode_envelope, with_count_value
 from termstream.functions.tags import rule_tag
+from termstream.functions.text import strip_symbols
 from termstream.operators.lexicon import keep_nouns
 from termstream.operators.nouns import noun_counts, topic_words
 from termstream.operators.records import decode_messages
@@ -164,3 +165,11 @@ def test_wire_pieces_are_cleaned_as_a_whole_text(spark):
         (0, 1, "the"), (0, 2, "goal"), (0, 4, "the"), (1, 1, "keeper\tsaves"), (1, 2, "in"), (1, 3, "21")]
     above_split = pieces._jdf.queryExecution().optimizedPlan().toString().split("Generate")[0]
     assert "regexp_replace" not in above_split
+
+
+def test_symbols_are_deleted_without_a_search_for_each(spark):
+    """Made-up texts with every kind of symbol, and none."""
+    texts = ["a-b\tc\u00a0d \U0001f600 e\n", "\u00e9\u2019!", "", "plain 12", "\x00x\x0b\x1cy\x85z", None]
+    clean = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "id int, t string").select("id", strip_symbols(F.col("t")).alias("t"))
+    assert [r["t"] for r in clean.orderBy("id").collect()] == ["ab\tcd  e\n", "", "", "plain 12", "x\x0byz", None]
+    assert "regexp_replace" not in clean._jdf.queryExecution().optimizedPlan().toString()
