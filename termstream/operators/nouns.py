@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from termstream.operators.counts import count_words
 from termstream.operators.lexicon import keep_nouns
-from termstream.operators.tokens import record_words, wire_pieces
+from termstream.operators.tokens import record_words, wire_pieces, wire_word_counts
 
 PROFILES = ("parsed", "wire")
 
@@ -25,11 +25,18 @@ def topic_words(records: DataFrame, stop_words: DataFrame, profile: str = "parse
     raise ValueError(f"unknown profile {profile!r}; expected one of {PROFILES}")
 
 
+def topic_word_counts(records: DataFrame, stop_words: DataFrame, profile: str = "parsed",
+                      keys: list[str] | None = None) -> DataFrame:
+    """``(*keys, word, count)`` of the words of comment-topic records (each position once)."""
+    if profile == "wire":
+        return wire_word_counts(records, stop_words, keys)
+    return count_words(topic_words(records, stop_words, profile, extra=keys), keys)
+
+
 def noun_counts(records: DataFrame, stop_words: DataFrame, lexicon: DataFrame,
                 profile: str = "parsed", keys: list[str] | None = None) -> DataFrame:
     """``(*keys, word, count)`` of nouns over comment-topic records (each position once)."""
-    words = topic_words(records, stop_words, profile, extra=keys)
-    return keep_nouns(count_words(words, keys), lexicon)
+    return keep_nouns(topic_word_counts(records, stop_words, profile, keys), lexicon)
 
 
 def comment_nouns(tokens: DataFrame, lexicon: DataFrame, keys: list[str] | None = None) -> DataFrame:

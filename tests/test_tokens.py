@@ -9,7 +9,7 @@ from termstream.functions.envelope import decode_envelope_columns, encode_envelo
 from termstream.functions.tags import rule_tag
 from termstream.functions.text import strip_symbols
 from termstream.operators.lexicon import keep_nouns
-from termstream.operators.nouns import noun_counts, topic_words
+from termstream.operators.nouns import noun_counts, topic_word_counts, topic_words
 from termstream.operators.records import decode_messages
 
 # Made-up comments used as test input.
@@ -173,3 +173,21 @@ def test_symbols_are_deleted_without_a_search_for_each(spark):
     clean = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "id int, t string").select("id", strip_symbols(F.col("t")).alias("t"))
     assert [r["t"] for r in clean.orderBy("id").collect()] == ["ab\tcd  e\n", "", "", "plain 12", "x\x0byz", None]
     assert "regexp_replace" not in clean._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_raw_text_words_are_counted_before_they_are_cleaned(spark):
+    """The counts are those of the word rows, copies and empty records included; made-up messages."""
+    texts = ['{"comment": "The GOAL,  the goal"}', "goal! goal ΟΣ 2-1 21 the", "", None, b"goal \xff\xfe the. g\xffoal"]
+    rows = [(topic, 0, k, t.encode() if isinstance(t, str) else t) for topic in ("a", "b", None) for k, t in enumerate(texts)]
+    records = spark.createDataFrame(rows + rows[:4], "topic string, topic_partition int, topic_offset long, value binary")
+    stops = spark.createDataFrame([("the",), (None,)], "word string")
+    for keys in ([], ["topic"]):
+        want = topic_words(records, stops, "wire").groupBy(*keys, "word").count()
+        got = topic_word_counts(records, stops, "wire", keys)
+        assert got.columns == [*keys, "word", "count"]
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert {r["word"]: r["count"] for r in topic_word_counts(records, stops, "wire").collect()} == {
+        "goal": 18, "the": 6, "21": 6}
+    plan = topic_word_counts(records, stops, "wire")._jdf.queryExecution().optimizedPlan().toString()
+    cleaned, counted = plan.split("Aggregate [whole")
+    assert "regexp_extract_all" in cleaned and "regexp_extract_all" not in counted
