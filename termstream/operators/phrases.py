search_phrases: index each place of a word by itself

Symptom: Writing the index of search_phrases spilled to disk, because the places of each word were gathered by comment, which sorted all words of all comments.
Evidence: With the comment table copied ten times (2.5 million comments), the query spilled 2868 MB, all of it in that step, and shuffled 2250 MB; one copy (0.03 GB) did not spill and shuffled 245 MB.
Fix: The index has one row per place, as a search uses them, so nothing is gathered, and current comments are found once for both folders instead of twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 778 -> 535 s, shuffle 2.41 -> 1.97 GB, spill 1.20 -> 0.00 GB, read 0.74 -> 1.29 GB, longest task 40 -> 11 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 2967 -> 1919 s, shuffle 14.01 -> 11.41 GB, spill 15.94 -> 0.00 GB, read 4.27 -> 7.59 GB, longest task 54 -> 23 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 618 -> 564 s, shuffle 2.41 -> 1.97 GB, spill 1.20 -> 0.00 GB, read 0.74 -> 1.29 GB, longest task 30 -> 11 s, peak JVM execution memory of a task 436 -> 403 MB.

@@ -1,11 +1,13 @@
 """Phrase search over an index of word positions.
 
-The index has one row for each word of each comment with all places where it stands, dealt into parts by
-word, so that a search reads only the parts with its words and no comment text.
+The index has one row for each place where a word stands in a comment, dealt into parts by word, so that a
+search reads only the parts with its words and no comment text.  Places are not gathered by comment: that would
+take a sort of all words, and a search needs them one by one.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +24,12 @@ def index_part(word: str = "word") -> F.Column:
 def write_position_index(comments: DataFrame, folder: str) -> None:
     """Write the words of current ``comments`` ``(comment_id, channel, ts, body)`` with their places, stop words
     included, below ``folder``."""
-    words = explode_words(comments, "body", ["comment_id"]).groupBy("word", "comment_id").agg(
-        F.array_sort(F.collect_list("pos")).alias("places"))
-    (words.withColumn("part", index_part()).repartition("part", F.pmod(F.xxhash64("comment_id"), F.lit(8)))
-     .sortWithinPartitions("part", "word").write.partitionBy("part").parquet(f"{folder}/words"))
+    comments = comments.persist(StorageLevel.DISK_ONLY)  # both folders need them, and finding them moves all texts
+    words = explode_words(comments, "body", ["comment_id"]).repartition(index_part(), F.pmod(F.xxhash64("comment_id"), F.lit(8)))
+    (words.withColumn("part", index_part()).sortWithinPartitions("part", "word")
+     .write.partitionBy("part").parquet(f"{folder}/words"))
     comments.select("comment_id", "channel", "ts").write.parquet(f"{folder}/comments")
+    comments.unpersist()
 
 
 def search_phrases(spark, folder: str, phrases: list[str]) -> DataFrame:
@@ -38,7 +41,7 @@ def search_phrases(spark, folder: str, phrases: list[str]) -> DataFrame:
     parts = [row["part"] for row in asked.select(index_part().alias("part")).distinct().collect()]  # as few as the phrases' words
     found = spark.read.parquet(f"{folder}/words").where(F.col("part").isin(parts)).join(asked, "word")
     # A phrase begins where all its words agree that it does.
-    begun = (found.select("phrase", "length", "comment_id", F.explode(F.transform("places", lambda place: place - F.col("step"))).alias("begin"))
+    begun = (found.select("phrase", "length", "comment_id", (F.col("pos") - F.col("step")).alias("begin"))
              .groupBy("phrase", "comment_id", "begin", "length").agg(F.count(F.lit(1)).alias("words")).where("words = length"))
     hits = begun.groupBy("phrase", "comment_id").agg(F.count(F.lit(1)).cast("int").alias("hits"), F.min("begin").cast("int").alias("first_pos"))
     return hits.join(spark.read.parquet(f"{folder}/comments"), "comment_id").select("phrase", "comment_id", "hits", "first_pos", "channel", "ts")

@@ -153,6 +153,18 @@ def test_phrases_that_overlap_themselves(spark):
     phrases.write_position_index(spark.createDataFrame(rows, "comment_id long, channel string, ts timestamp, body string"), folder)
     assert [tuple(r)[:4] for r in phrases.search_phrases(spark, folder, ["ha ha", ""]).collect()] == [("ha ha", 1, 3, 0)]
     assert phrases.search_phrases(spark, folder, []).count() == 0
+    # The index keeps each place by itself, without a word's places being gathered and sorted first.
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{folder}/words").where("comment_id = 1").select("word", "pos").collect()) == [("ha", k) for k in range(4)]
+
+
+def test_phrases_that_repeat_a_word(spark):
+    """Made-up comments, one without a text, one without letters."""
+    folder = tempfile.mkdtemp(prefix="run-")
+    rows = [(1, "c", None, "on and on, and on and off"), (2, None, None, "on on and"), (3, "c", None, None), (4, "c", None, "..."), (5, "c", None, "And on and")]
+    phrases.write_position_index(spark.createDataFrame(rows, "comment_id long, channel string, ts timestamp, body string"), folder)
+    found = phrases.search_phrases(spark, folder, ["on and on", "and on and", "on"]).collect()
+    assert sorted(tuple(r)[:5] for r in found) == [("and on and", 1, 2, 1, "c"), ("and on and", 5, 1, 0, "c"), ("on", 1, 3, 0, "c"), ("on", 2, 2, 0, None),
+                                                   ("on", 5, 1, 1, "c"), ("on and on", 1, 2, 0, "c")]
 
 
 def runs_of(states):
