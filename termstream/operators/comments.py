@@ -156,14 +156,17 @@ def normalized_body(body: Column) -> Column:
 
 def without_repeated_bodies(current: DataFrame, min_comments: int = 3) -> DataFrame:
     """Current comment versions whose normalized body is used by fewer than ``min_comments``
-    comments (bot templates and copy-paste removed); placeholder and empty bodies are kept."""
-    normed = current.withColumn("_norm", normalized_body(F.col("body")))
-    repeated = (normed.filter(F.col("body").isNotNull())
-                .groupBy("_norm").agg(F.countDistinct("comment_id").alias("_n"))
-                .filter((F.col("_n") >= min_comments) & (F.col("_norm") != "")
-                        & ~F.col("_norm").isin(*PLACEHOLDER_BODIES))
-                .select("_norm"))
-    return normed.join(repeated, "_norm", "left_anti").drop("_norm")
+    comments (bot templates and copy-paste removed); placeholder and empty bodies are kept.
+
+    Texts are grouped and joined by their SHA-256 digest, so that no text moves between tasks only to be compared.
+    """
+    norm = normalized_body(F.col("body"))
+    keyed = current.withColumn("_text", F.unhex(F.sha2(norm, 256)))
+    repeated = (keyed.filter((norm != "") & ~norm.isin(*PLACEHOLDER_BODIES))
+                .groupBy("_text").agg(F.countDistinct("comment_id").alias("_n"))
+                .filter(F.col("_n") >= min_comments)
+                .select("_text"))
+    return keyed.join(repeated, "_text", "left_anti").drop("_text")
 
 
 def channel_activity(comments: DataFrame, channels: DataFrame) -> DataFrame:

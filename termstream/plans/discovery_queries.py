@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +50,10 @@ def burst_periods(spark: SparkSession, d: str) -> DataFrame:
 def trending_stories(spark: SparkSession, d: str) -> DataFrame:
     """Nouns that burst in the same hour, grouped into stories by the comments that they share."""
     current = _current(spark, d, ("comment_id", "author", "ts", "score", "body"))
-    return bursts.trending_stories(current, _nouns(spark, d), term_bursts(spark, d))
+    nouns = _nouns(spark, d).persist(StorageLevel.DISK_ONLY)  # bursts are found in the same nouns, which are then read from here
+    stories = bursts.trending_stories(current, nouns, term_bursts(spark, d))
+    nouns.unpersist()
+    return stories
 
 
 def search_phrases(spark: SparkSession, d: str, searched: tuple[str, ...] = SEARCHED_PHRASES) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 import regex
 
 from termstream.operators import bursts, context_tags, phrases, spellings
+from termstream.operators.comments import without_repeated_bodies
 from termstream.plans import discovery_queries as Q
 from termstream.plans import stream_queries as SQ
 from termstream.sources.tables import read_table_stream
@@ -245,6 +246,24 @@ def test_stories_of_an_hour(spark):
     hours = spark.createDataFrame([(at.replace(minute=0), w) for w in ("goal", "keeper", "rain", "storm", "late")], "hour timestamp, word string")
     got = sorted(tuple(r) for r in bursts.trending_stories(current, nouns, hours).drop("hour").collect())
     assert got == [("goal", ["goal", "keeper"], 3, 2, 2, "goal keeper two"), ("rain", ["rain", "storm"], 3, 2, 4, "rain storm a")]
+    # The comments are found once, however often stories need them.
+    found = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        found.add(1)
+        return row
+
+    again = spark.createDataFrame(spark.sparkContext.parallelize([tuple(r) for r in current.collect()]).map(counted), current.schema)
+    assert bursts.trending_stories(again, nouns, hours).count() == 2 and found.value == len(rows)
+
+
+def test_copied_texts_are_left_out(spark):
+    """Made-up comments: a text in three spellings, one that two comments share, removed, empty and missing texts."""
+    texts = ["Buy  now", "buy now ", "BUY\nnow", "buy now!", "well", "well", "[deleted]", "[deleted]", "[Deleted]", "", " ", "", None, None, None]
+    current = spark.createDataFrame([*enumerate(texts), (4, "well"), (None, "well")], "comment_id long, body string")
+    kept = without_repeated_bodies(current)
+    assert kept.columns == ["comment_id", "body"]
+    assert sorted(map(str, kept.collect())) == sorted(map(str, current.where("comment_id > 2 or comment_id is null").collect()))
 
 
 def test_tags_are_the_likeliest_path():
